@@ -82,15 +82,15 @@ def histogram(df: DataFrame, col: str, bins: int = 30) -> DataFrame:
 
     Bin i covers [lo + (i-1)w, lo + iw); the last bin also holds the maximum.  When
     min = max the range is widened by 0.5 on each side.  The bounds come from one
-    global aggregate (a single row joined to every value); values are then counted per
-    bin with partial aggregation, and a ``range`` of bin numbers supplies empty bins.
+    global aggregate used as a scalar subquery; values are then counted per bin with
+    partial aggregation, and a ``range`` of bin numbers supplies empty bins.
     """
     values = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
     bounds = values.agg(F.min("v").alias("mn"), F.max("v").alias("mx")).select(
         F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo"),
         F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+    both = bounds.select(F.struct("lo", "hi").alias("b")).scalar()
+    lo, hi = both.getField("lo"), both.getField("hi")
     width = (hi - lo) / F.lit(bins)
     idx = F.floor((F.col("v") - lo) / width).cast("int") + 1
     counted = (values.select(F.least(F.greatest(idx, F.lit(1)), F.lit(bins)).alias("bin"))
