@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import IntegerType
 
 from tallyspark.functions.text import is_blank
+from tallyspark.session import cut_lineage
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -81,25 +82,27 @@ def histogram(df: DataFrame, col: str, bins: int = 30) -> DataFrame:
     """Equal-width bins over [min, max] of the non-NULL values, empty bins included.
 
     Bin i covers [lo + (i-1)w, lo + iw); the last bin also holds the maximum.  When
-    min = max the range is widened by 0.5 on each side.  The bounds come from one
-    global aggregate used as a scalar subquery; values are then counted per bin with
-    partial aggregation, and a ``range`` of bin numbers supplies empty bins.
+    min = max the range is widened by 0.5 on each side.  The values are checkpointed,
+    their bounds taken in one global aggregate, and they are then counted per bin with
+    partial aggregation; a ``range`` of bin numbers supplies the empty bins.
     """
-    values = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    bounds = values.agg(F.min("v").alias("mn"), F.max("v").alias("mx")).select(
-        F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo"),
-        F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi"))
-    both = bounds.select(F.struct("lo", "hi").alias("b")).scalar()
-    lo, hi = both.getField("lo"), both.getField("hi")
+    values = cut_lineage(df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull()))
+    mn, mx = values.agg(F.min("v"), F.max("v")).first()
+    spark = df.sparkSession
+    all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    if mn is None:
+        return all_bins.select("bin", F.lit(None).cast("double").alias("bin_start"),
+                               F.lit(None).cast("double").alias("bin_end"),
+                               F.lit(0).cast("bigint").alias("session_count")).limit(0)
+    if mn == mx:
+        mn, mx = mn - 0.5, mx + 0.5
+    lo, hi = F.lit(mn), F.lit(mx)
     width = (hi - lo) / F.lit(bins)
     idx = F.floor((F.col("v") - lo) / width).cast("int") + 1
     counted = (values.select(F.least(F.greatest(idx, F.lit(1)), F.lit(bins)).alias("bin"))
                .groupBy("bin").agg(F.count(F.lit(1)).alias("session_count")))
-    spark = df.sparkSession
-    all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return (all_bins.join(counted, "bin", "left")
             .select("bin",
                     (lo + (F.col("bin") - 1) * width).alias("bin_start"),
                     (lo + F.col("bin") * width).alias("bin_end"),
-                    F.coalesce("session_count", F.lit(0)).cast("bigint").alias("session_count"))
-            .filter(lo.isNotNull()))
+                    F.coalesce("session_count", F.lit(0)).cast("bigint").alias("session_count")))

@@ -1,8 +1,10 @@
 """Approximate viewing statistics for the heavily skewed session table.
 
-All four use fixed-size sketches merged across partitions (HyperLogLog++ for distinct
-counts, Greenwald-Khanna for quantiles), so a hot title or viewer costs no more than
-any other key: partial aggregation reduces it on the map side.
+Quantiles use Greenwald-Khanna sketches merged across partitions and distinct counts
+use HyperLogLog++ for very heavy titles; where an exact answer costs no more than a
+sketch (per-title counts, distinct viewers of ordinary titles) it is computed exactly.
+Every aggregation is partial on the map side, so a hot title or viewer costs no more
+than any other key.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from tallyspark.functions.text import strip_whitespace
 from tallyspark.operators.stats import approx_quantiles
 from tallyspark.plans.viewing_imputed import coerce_sessions
 from tallyspark.plans.viewing_strict import clean_sessions_strict
+from tallyspark.session import cut_lineage
 from tallyspark.sources.tables import read_table
 
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -21,6 +24,9 @@ QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 # above 100 so that every true count of 100 or fewer is covered.
 EXACT_BELOW = 300
 
+# Titles with at least this many sessions are counted with a sketch.
+HEAVY_SESSIONS = 50_000
+
 
 def _ids(sessions: DataFrame) -> DataFrame:
     s = sessions.select(strip_whitespace("movie_id").alias("movie_id"),
@@ -28,18 +34,35 @@ def _ids(sessions: DataFrame) -> DataFrame:
     return s.filter((F.col("movie_id") != "") & F.col("movie_id").isNotNull())
 
 
-def approx_distinct_viewers_per_title(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct viewers per title: a HyperLogLog++ estimate (1% standard error), made
-    exact for small titles.  Titles whose estimate is under :data:`EXACT_BELOW` are
-    few-viewer titles, so recounting them exactly (a semi-join on those ids and a
-    distinct count) touches only a small share of the rows."""
-    s = _ids(sessions).filter((F.col("user_id") != "") & F.col("user_id").isNotNull())
-    est = s.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("est"))
-    small = est.filter(F.col("est") < EXACT_BELOW).select("movie_id")
-    exact = (s.join(small, "movie_id", "left_semi").groupBy("movie_id")
-             .agg(F.count_distinct("user_id").alias("exact")))
-    return (est.join(exact, "movie_id", "left")
-            .select("movie_id", F.coalesce("exact", "est").cast("bigint").alias("approx_viewers")))
+def approx_distinct_viewers_per_title(sessions: DataFrame, rsd: float = 0.01,
+                                      heavy_sessions: int = HEAVY_SESSIONS) -> DataFrame:
+    """Distinct viewers per title, exact where that is cheap and sketched where it is not.
+
+    * Ordinary titles: an exact two-level count (the first shuffle is on
+      (title, viewer) and re-watches collapse in partial aggregation, the second
+      carries one partial count per title and partition), so no task holds a whole
+      title.
+    * Titles with at least ``heavy_sessions`` sessions: a HyperLogLog++ sketch with
+      standard error ``rsd``; each partition ships one fixed-size sketch per heavy
+      title instead of its viewer ids.  A sketch estimate under :data:`EXACT_BELOW`
+      (a heavy title watched again and again by few viewers) is recounted exactly.
+
+    Heavy titles are at most (sessions / heavy_sessions), which bounds the key set
+    joined back to the sessions.
+    """
+    s = cut_lineage(_ids(sessions).filter((F.col("user_id") != "") & F.col("user_id").isNotNull()))
+    sizes = s.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
+    heavy = sizes.filter(F.col("n") >= heavy_sessions).select("movie_id")
+    light = (s.join(heavy, "movie_id", "left_anti").groupBy("movie_id")
+             .agg(F.count_distinct("user_id").alias("viewers")))
+    sketched = (s.join(heavy, "movie_id", "left_semi").groupBy("movie_id")
+                .agg(F.approx_count_distinct("user_id", rsd).alias("est")))
+    few = sketched.filter(F.col("est") < EXACT_BELOW).select("movie_id")
+    recount = (s.join(few, "movie_id", "left_semi").groupBy("movie_id")
+               .agg(F.count_distinct("user_id").alias("exact")))
+    heavy_out = (sketched.join(recount, "movie_id", "left")
+                 .select("movie_id", F.coalesce("exact", "est").alias("viewers")))
+    return light.unionByName(heavy_out).select("movie_id", F.col("viewers").cast("bigint").alias("approx_viewers"))
 
 
 def approx_watch_minutes_quantiles(strict_sessions: DataFrame) -> DataFrame:
@@ -60,12 +83,13 @@ def frequent_titles_approx(sessions: DataFrame, share: float = 0.01) -> DataFram
     """Titles with at least ``share`` of all sessions, with their session counts.
 
     Per-title counts are an aggregate with map-side combine, so they are exact and
-    as cheap as a sketch; the total is a scalar subquery computed once.
+    as cheap as a sketch; they are checkpointed (one row per title) and the total is
+    summed from them, so the sessions are scanned once.
     """
-    s = _ids(sessions)
-    per = s.groupBy("movie_id").agg(F.count(F.lit(1)).cast("bigint").alias("approx_sessions"))
-    total = s.groupBy().count().select("count").scalar()
-    return per.filter(F.col("approx_sessions") >= total * F.lit(share))
+    per = cut_lineage(_ids(sessions).groupBy("movie_id")
+                      .agg(F.count(F.lit(1)).cast("bigint").alias("approx_sessions")))
+    total = per.agg(F.sum("approx_sessions")).first()[0] or 0
+    return per.filter(F.col("approx_sessions") >= F.lit(total * share))
 
 
 def approx_distinct_viewers_per_title_job(spark: SparkSession, data_dir: str) -> DataFrame:

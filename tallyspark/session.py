@@ -57,3 +57,15 @@ def job_folder(spark: SparkSession, job: str, out_root: str | None = None) -> st
     """A fresh folder for one run of ``job``; earlier runs are never touched."""
     base = (out_root or f"{checkpoint_root(spark)}/tallyspark").rstrip("/")
     return f"{base}/{job}/run={new_run_id()}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from the files.
+
+    Used where one expensive intermediate (a deduplication shuffle, a multi-way join)
+    feeds both a small global statistic and the main result: the statistic and the
+    result then read the checkpoint instead of recomputing the plan, and a lost
+    executor re-reads files rather than replaying the lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

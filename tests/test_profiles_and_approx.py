@@ -86,3 +86,18 @@ def test_approx_medians(spark):
     for col, med in out.items():
         vals = sorted(r[0] for r in c.select(col).collect() if r[0] is not None)
         assert _rank_ok(vals, med, len(vals) / 2, 0.001 * len(vals))
+
+
+def test_distinct_viewers_sketch_path(spark):
+    """Force every title onto the sketch path and check the bounds still hold."""
+    d = data_dir("sf0.01")
+    from tallyspark.sources.tables import read_table
+    s = read_table(spark, d, "watch_sessions")
+    got = {r.movie_id: r.approx_viewers for r in va.approx_distinct_viewers_per_title(s, heavy_sessions=1).collect()}
+    exact = {r.movie_id: r.approx_viewers for r in va.approx_distinct_viewers_per_title(s).collect()}
+    assert got.keys() == exact.keys()
+    for k, v in exact.items():
+        if v <= 100:
+            assert got[k] == v
+        else:
+            assert abs(got[k] - v) <= 0.05 * v
