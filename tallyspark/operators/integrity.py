@@ -1,10 +1,11 @@
 """Table-wide constraint checks and cascades.
 
 A database rejects a bad row when it is written.  Over files, the same constraints are
-checked afterwards, as jobs that return the offending keys.  Every check first drops
-rows identical in all columns (a delivered-twice row is not a violation) and then
-works per key with aggregations, so a hot key costs one partial-aggregate row per
-partition.
+checked afterwards, as jobs that return the offending keys.  Rows identical in all
+columns count once (a delivered-twice row is not a violation), but deduplicating a
+whole table means shuffling it on every column, so each check first narrows the rows
+to candidates -- keys seen twice, dangling references, failing values -- with cheap
+aggregations or filters, and deduplicates only those.
 """
 
 from __future__ import annotations
@@ -22,22 +23,34 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _key_columns(df: DataFrame, keys: list[str]) -> list[Column]:
+    return [F.collate(F.col(k), KEY_COLLATION).alias(f"_k{i}")
+            if isinstance(df.schema[k].dataType, StringType) else F.col(k).alias(f"_k{i}")
+            for i, k in enumerate(keys)]
+
+
 def unique_violations(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
     """Key values shared by two or more distinct rows.
 
     Text keys compare under :data:`KEY_COLLATION`; a key with any NULL never clashes.
     ``key_value`` is the key joined by '|' as it appears in the lowest-sorting row.
+
+    Rows are first counted per key (partial aggregation, so a hot key is cheap); only
+    keys seen at least twice -- clashes and exact copies -- have their rows
+    deduplicated and recounted, so the whole table is never shuffled on all columns.
     """
-    rows = df.dropDuplicates()
+    rows = df
     for k in keys:
         rows = rows.filter(F.col(k).isNotNull())
-    group = [F.collate(F.col(k), KEY_COLLATION).alias(f"_k{i}")
-             if isinstance(df.schema[k].dataType, StringType) else F.col(k).alias(f"_k{i}")
-             for i, k in enumerate(keys)]
+    group = _key_columns(df, keys)
+    names = [f"_k{i}" for i in range(len(keys))]
+    keyed = rows.select(*group, *[F.col(c) for c in df.columns])
+    candidates = (keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
+                  .filter(F.col("_n") >= 2).select(*names))
     text = F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
-    return (rows.groupBy(*group)
-            .agg(F.count(F.lit(1)).cast("bigint").alias("duplicate_rows"),
-                 F.min(text).alias("key_value"))
+    return (keyed.join(candidates, names, "left_semi").dropDuplicates(df.columns)
+            .groupBy(*names)
+            .agg(F.count(F.lit(1)).cast("bigint").alias("duplicate_rows"), F.min(text).alias("key_value"))
             .filter(F.col("duplicate_rows") >= 2)
             .select(F.lit(table).alias("table_name"), F.lit("+".join(keys)).alias("constraint_name"),
                     "key_value", "duplicate_rows"))
@@ -46,12 +59,18 @@ def unique_violations(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
 def foreign_key_violations(child: DataFrame, table: str, column: str,
                            parent: DataFrame, parent_column: str) -> DataFrame:
     """Distinct non-NULL references with no parent row, with the number of distinct
-    child rows carrying each.  Children are counted per value before the anti-join,
-    so only one row per value meets the parent keys."""
-    per_value = (child.dropDuplicates().filter(F.col(column).isNotNull())
-                 .groupBy(column).agg(F.count(F.lit(1)).cast("bigint").alias("child_rows")))
+    child rows carrying each.
+
+    The distinct referenced values (partial aggregation collapses a hot value) are
+    anti-joined to the parent keys; only child rows carrying a missing value are then
+    deduplicated and counted.
+    """
+    present = child.filter(F.col(column).isNotNull())
+    values = present.select(column).distinct()
     parents = parent.select(F.col(parent_column).alias(column)).distinct()
-    return (per_value.join(parents, column, "left_anti")
+    missing = values.join(parents, column, "left_anti")
+    return (present.join(missing, column, "left_semi").dropDuplicates()
+            .groupBy(column).agg(F.count(F.lit(1)).cast("bigint").alias("child_rows"))
             .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
                     F.col(column).cast("bigint").alias("missing_value"), "child_rows"))
 
@@ -60,24 +79,24 @@ def check_violations(df: DataFrame, table: str, checks: dict[str, Column]) -> Da
     """(table, check, first column as text) for every row whose check is FALSE.
 
     A NULL outcome passes, as in SQL.  All checks run in one scan: the names of the
-    failing checks are collected per row and exploded.
+    failing checks are collected per row and exploded; the output is distinct, so a
+    repeated row appears once.
     """
     key = df.columns[0]
     failing = F.array_compact(F.array(*[F.when(~pred, F.lit(name)) for name, pred in checks.items()]))
-    return (df.dropDuplicates()
-            .select(F.col(key).cast("string").alias("row_key"), F.explode(failing).alias("check_name"))
+    return (df.select(F.col(key).cast("string").alias("row_key"), F.explode(failing).alias("check_name"))
             .select(F.lit(table).alias("table_name"), "check_name", "row_key")
             .distinct())
 
 
 def domain_violations(df: DataFrame, table: str, domains: dict[str, tuple[str, ...]]) -> DataFrame:
     """Values outside each column's declared set (NULL included), with the number of
-    distinct rows holding each."""
-    rows = df.dropDuplicates()
+    distinct rows holding each.  Offending rows are filtered before they are
+    deduplicated, so only they are shuffled."""
     parts = []
     for column, allowed in domains.items():
         bad = F.col(column).isNull() | ~F.col(column).isin(*allowed)
-        parts.append(rows.filter(bad).groupBy(column)
+        parts.append(df.filter(bad).dropDuplicates().groupBy(column)
                      .agg(F.count(F.lit(1)).cast("bigint").alias("bad_rows"))
                      .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
                              F.col(column).cast("string").alias("bad_value"), "bad_rows"))

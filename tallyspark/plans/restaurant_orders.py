@@ -249,7 +249,8 @@ PARTIAL_REFUND_REASON = "Item unavailable - partial refund"
 def derive_refunds(payments: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     """One refund per refunded or partly refunded payment: the full amount, or amount
     less captured amount; processed 5 minutes after payment (or after ``as_of``)."""
-    p = distinct_payments(payments).filter(F.col("status").isin("REFUNDED", "PARTIALLY_REFUNDED"))
+    # Copies of a payment are identical, so the status filter can run before the dedupe.
+    p = distinct_payments(payments.filter(F.col("status").isin("REFUNDED", "PARTIALLY_REFUNDED")))
     full = F.col("status") == F.lit("REFUNDED")
     return p.select(
         "payment_id", "order_id",

@@ -189,8 +189,11 @@ def standardize_order_dates_job(spark: SparkSession, data_dir: str) -> DataFrame
     return standardize_order_dates(_lines(spark, data_dir))
 
 
-def quarterly_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quarterly_sales(standardize_order_dates(_lines(spark, data_dir)))
+def quarterly_sales_job(spark: SparkSession, data_dir: str, category: str = "Furnishings") -> DataFrame:
+    # Copies of a row_id are identical, so filtering before the dedupe is safe; it
+    # lets the filter reach the Parquet scan and shrinks the dedupe shuffle.
+    lines = _lines(spark, data_dir).filter(F.col("category") == F.lit(category))
+    return quarterly_sales(standardize_order_dates(lines), category)
 
 
 def discount_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,8 +216,9 @@ def employee_category_report_job(spark: SparkSession, data_dir: str) -> DataFram
     return employee_category_report(_lines(spark, data_dir))
 
 
-def employee_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return employee_revenue(standardize_order_dates(_lines(spark, data_dir)))
+def employee_revenue_job(spark: SparkSession, data_dir: str, employee: int = 3) -> DataFrame:
+    lines = _lines(spark, data_dir).filter(F.col("id_employee") == employee)
+    return employee_revenue(standardize_order_dates(lines), employee)
 
 
 def products_per_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
