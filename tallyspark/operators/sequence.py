@@ -4,13 +4,14 @@ A window ``row_number()`` with no partition key would pull every row into one ta
 Instead the rows are range-partitioned on the ordering keys (Spark samples the keys
 to pick balanced boundaries, and because the keys include a unique tie-breaker a hot
 value can still be split), sorted inside each partition and numbered there.  Only the
-per-partition counts -- one row per partition -- go through a running sum, and the
-resulting offsets are added back by a broadcast join on the partition number.
+per-partition counts -- one number per partition -- go through a running sum on the
+driver, and the resulting offsets are added back by a broadcast join on the
+partition number (a table with one row per partition).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -33,13 +34,14 @@ def assign_sequence(df: DataFrame, order_by: list[str], name: str = "seq_no",
         "_part": F.shiftright(F.col("_mid"), _ROW_BITS),
         "_idx": F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)),
     })
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a single-partition running sum here is bounded by the
-    # number of partitions, not by the data.
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_off"))
-    return (ranged.join(F.broadcast(offsets), "_part")
+    # One count per partition (not per row) comes back to the driver; the running
+    # offsets go out again as a table of one row per partition.
+    counts = sorted(tuple(r) for r in ranged.groupBy("_part").agg(F.count(F.lit(1))).collect())
+    offsets, running = [], 0
+    for part, n in counts:
+        offsets.append((part, running))
+        running += n
+    offsets_df = spark.createDataFrame(offsets, "_part bigint, _off bigint")
+    return (ranged.join(F.broadcast(offsets_df), "_part")
             .withColumn(name, (F.coalesce("_off", F.lit(0)) + F.col("_idx") + F.lit(start)).cast("bigint"))
             .drop("_mid", "_part", "_idx", "_off"))

@@ -125,6 +125,22 @@ def price_order_lines(order_lines: DataFrame, orders: DataFrame, menu_items: Dat
         "line_subtotal", "line_tax", "line_total")
 
 
+def reprice_order_lines(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Price updated lines as the update rule does: a NULL price or rate falls back to
+    the old row's value, then 0 (never to the menu), and the amounts are recomputed.
+
+    ``old`` holds the lines' previous state (order_item_id, unit_price, tax_rate);
+    ``new`` the updated rows.
+    """
+    prev = old.select("order_item_id", F.col("unit_price").alias("_old_price"),
+                      F.col("tax_rate").alias("_old_rate"))
+    j = new.join(prev, "order_item_id", "left").withColumns({
+        "unit_price": F.coalesce("unit_price", "_old_price", _zero()).cast(MONEY),
+        "tax_rate": F.coalesce("tax_rate", "_old_rate", F.lit(0).cast(RATE)).cast(RATE)})
+    return j.withColumns(_price_line(F.col("unit_price"), F.col("tax_rate"), F.col("quantity"))) \
+        .drop("_old_price", "_old_rate")
+
+
 def line_sums(current_lines: DataFrame) -> DataFrame:
     """Subtotal and tax per order over current non-voided lines."""
     return (current_lines.filter(F.col("item_status") != F.lit("VOIDED"))

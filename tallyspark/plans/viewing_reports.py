@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tallyspark.functions.exact import round_money, round_ratio
+from tallyspark.operators.dedupe import dedupe_keep_first
 from tallyspark.plans import viewing_strict as vs
 from tallyspark.plans.sqltext import ratio_sql
 from tallyspark.sources.tables import read_table
@@ -93,8 +94,7 @@ def engagement_by_age_group(viewers: DataFrame, sessions: DataFrame) -> DataFram
                    .agg(F.sum("watch_duration_minutes").alias("m"),
                         F.count("watch_duration_minutes").alias("mn"),
                         F.sum("progress_percentage").alias("p"),
-                        F.count("progress_percentage").alias("pn"),
-                        F.count(F.lit(1)).alias("rows")))
+                        F.count("progress_percentage").alias("pn")))
     v = viewers.filter(F.col("age").isNotNull()).select("user_id", age_group_strict().alias("age_group"))
     joined = per_session.join(v, "user_id")
     return (joined.groupBy("age_group")
@@ -118,21 +118,13 @@ def dedupe_viewers_by_email(viewers: DataFrame) -> DataFrame:
     """One viewer per lower-cased email: the earliest created account.
 
     Ties go to the smallest user_id, then age, country, plan and spend (NULL last).
-    Rows without an email are all kept.  ``min_by`` over a struct of the ordering
-    keys is an aggregate, so a hot email is reduced by partial aggregation instead
-    of being sorted in one task.
+    Rows without an email are all kept.
     """
     cols = ["user_id", "email", "age", "country", "subscription_plan", "monthly_spend", "created_at"]
     order = ["created_at", "user_id", "age", "country", "subscription_plan", "monthly_spend"]
     v = viewers.select(*cols)
-    # NULLs sort last: order first on an "is NULL" flag for every key.
-    sort_key = F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")) for c in order])
-    keyed = v.filter(F.col("email").isNotNull()).withColumn("_k", F.lower("email"))
-    best = (keyed.groupBy("_k")
-            .agg(F.min_by(F.struct(*cols), sort_key).alias("r"))
-            .select("r.*"))
-    no_email = v.filter(F.col("email").isNull())
-    return best.unionByName(no_email)
+    best = dedupe_keep_first(v.filter(F.col("email").isNotNull()), [F.lower("email")], order)
+    return best.unionByName(v.filter(F.col("email").isNull()))
 
 
 # ---------------------------------------------------------------------------

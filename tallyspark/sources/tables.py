@@ -36,3 +36,19 @@ def read_text_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     if name == "title_reviews":
         reader = reader.option("multiLine", True)
     return reader.csv(path)
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read a header CSV with inferred column types, as a data-frame loader would.
+
+    Type inference costs one extra pass over the files.  The usual missing-value
+    tokens (``NA``, ``N/A``, ``NULL``, ``NaN``, empty ...) become NULL in text columns;
+    a numeric column cannot hold them, since any such token makes it text.
+    """
+    from pyspark.sql.types import StringType
+
+    from tallyspark.functions.text import missing_to_null
+    df = (spark.read.option("header", True).option("inferSchema", True).option("escape", '"')
+          .csv(path))
+    return df.select(*[missing_to_null(f.name).alias(f.name) if isinstance(f.dataType, StringType)
+                       else df[f.name] for f in df.schema.fields])
