@@ -2,7 +2,8 @@
 
 Rows may arrive in any order and a change may be delivered twice.  Each micro-batch:
 
-1. appends its changes (tagged with the batch id) to a change log in the run folder;
+1. appends its changes (tagged with the batch id) to a change log in the run folder,
+   bucketed by line id, and the (order, line) pairs to an index bucketed by order id;
 2. finds the lines it touched and every order those lines have ever belonged to
    (a line moved between orders re-totals both);
 3. replays the full change history of the lines of those orders -- read back from the
@@ -21,7 +22,7 @@ batch computation whatever the arrival order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tallyspark.plans.restaurant_orders import (ORDER_TOTAL_COLUMNS, current_order_lines,
                                                 distinct_orders, with_totals)
@@ -31,40 +32,74 @@ from tallyspark.sources.tables import read_table
 from tallyspark.streaming.common import BATCH, append_batch, file_stream, latest_per_key, run_to_completion
 
 
-_LOG_SCHEMA = StructType(SCHEMAS["order_lines"].fields + [StructField(BATCH, LongType())])
+BUCKETS = 64
+
+
+def _bucket(col: str, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
 class OrderStateSink:
-    """The ``foreachBatch`` body: log the changes, re-total the touched orders."""
+    """The ``foreachBatch`` body: log the changes, re-total the touched orders.
+
+    The change log is partitioned by a hash bucket of the line id, and a small index
+    of (order, line) pairs by a hash bucket of the order id.  A batch reads only the
+    buckets of the lines and orders it touches: the bucket numbers (at most
+    ``buckets`` small integers) are collected and applied as partition filters, so the
+    scan is pruned statically however long the history grows.
+    """
 
-    def __init__(self, run_dir: str, orders: DataFrame, menu_items: DataFrame, branches: DataFrame):
+    def __init__(self, run_dir: str, orders: DataFrame, menu_items: DataFrame, branches: DataFrame,
+                 buckets: int = BUCKETS):
         self.log_path = f"{run_dir}/changes"
+        self.index_path = f"{run_dir}/order_lines_index"
         self.totals_path = f"{run_dir}/order_totals"
         self.orders = orders
         self.menu_items = menu_items
         self.branches = branches
+        self.buckets = buckets
+
+    def _read(self, spark, path: str, schema: StructType, bucket_col: str, keys: DataFrame,
+              key: str, batch_id: int) -> DataFrame:
+        wanted = sorted(r[0] for r in keys.select(_bucket(key, self.buckets)).distinct().collect())
+        # Only this batch's and earlier entries: a replayed batch id must not see
+        # changes that arrived later.
+        return (spark.read.schema(schema).parquet(path)
+                .filter(F.col(bucket_col).isin(wanted) & (F.col(BATCH) <= batch_id))
+                .join(keys, key, "left_semi").drop(BATCH, bucket_col))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         changes = batch.dropDuplicates(["change_seq"])
-        append_batch(changes, batch_id, self.log_path)
-        # Only this batch's and earlier batches' log entries: a replay of an older
-        # batch id must not see changes that arrived later.
-        log = (spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
-               .filter(F.col(BATCH) <= batch_id).drop(BATCH))
+        (changes.withColumns({BATCH: F.lit(batch_id).cast("bigint"),
+                              "item_bucket": _bucket("order_item_id", self.buckets)})
+         .write.mode("append").partitionBy("item_bucket").parquet(self.log_path))
+        (changes.select("order_id", "order_item_id").distinct()
+         .withColumns({BATCH: F.lit(batch_id).cast("bigint"),
+                       "order_bucket": _bucket("order_id", self.buckets)})
+         .write.mode("append").partitionBy("order_bucket").parquet(self.index_path))
         touched_items = changes.select("order_item_id").distinct()
-        touched_orders = (log.join(touched_items, "order_item_id", "left_semi")
-                          .select("order_id").distinct())
-        items = (log.join(touched_orders, "order_id", "left_semi")
-                 .select("order_item_id").distinct())
-        history = log.join(items, "order_item_id", "left_semi").dropDuplicates(["change_seq"])
-        order_history = log.join(touched_orders, "order_id", "left_semi")
+        rows = self._read(spark, self.log_path, _LOG_SCHEMA, "item_bucket", touched_items,
+                          "order_item_id", batch_id)
+        touched_orders = rows.select("order_id").distinct()
+        order_items = self._read(spark, self.index_path, _INDEX_SCHEMA, "order_bucket", touched_orders,
+                                 "order_id", batch_id).select("order_item_id")
+        items = order_items.unionByName(touched_items).distinct()
+        history = self._read(spark, self.log_path, _LOG_SCHEMA, "item_bucket", items,
+                             "order_item_id", batch_id).dropDuplicates(["change_seq"])
+        order_history = history.join(touched_orders, "order_id", "left_semi")
         orders = distinct_orders(self.orders).join(touched_orders, "order_id", "left_semi")
         lines = current_order_lines(history, self.orders, self.menu_items, self.branches)
         totals = with_totals(orders, lines, order_history, self.branches).select(*ORDER_TOTAL_COLUMNS)
         append_batch(totals, batch_id, self.totals_path)
 
 
+_LOG_SCHEMA = StructType(SCHEMAS["order_lines"].fields + [StructField(BATCH, LongType()),
+                                                          StructField("item_bucket", IntegerType())])
+_INDEX_SCHEMA = StructType([StructField("order_id", LongType()), StructField("order_item_id", LongType()),
+                            StructField(BATCH, LongType()), StructField("order_bucket", IntegerType())])
+
+
 def start(spark: SparkSession, source_dir: str, static_dir: str, run_dir: str,
           file_glob: str | None = None, max_files_per_trigger: int | None = None,
           once: bool = True) -> str:

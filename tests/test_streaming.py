@@ -102,3 +102,29 @@ def test_order_state_stream_matches_batch(spark, scratch):
 def test_stream_jobs_on_table_folder(spark, scratch, job, batch):
     d = data_dir("sf0.01")
     assert _rows(job(spark, d, out_root=scratch), None) == _rows(batch(spark, d), None)
+
+
+def test_order_state_moved_line_retotals_both_orders(spark, scratch):
+    d = data_dir("odd")
+    t = ro.RestaurantTables(spark, d)
+    first_two = [r.order_id for r in t.dine_orders.select("order_id").distinct().orderBy("order_id").limit(2).collect()]
+    a, b = first_two
+    schema = t.order_lines.schema
+    # Made-up changes for the test: a line inserted on one order, then moved to another.
+    rows1 = [(10**12 + 1, "INSERT", 10**12, a, 1, 2, None, None, "PENDING", None, None)]
+    rows2 = [(10**12 + 2, "UPDATE", 10**12, b, 1, 2, None, None, "PENDING", None, None)]
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    spark.createDataFrame(rows1, schema).coalesce(1).write.parquet(f"{scratch}/p1")
+    spark.createDataFrame(rows2, schema).coalesce(1).write.parquet(f"{scratch}/p2")
+    for i, src in enumerate([f"{scratch}/p1", f"{scratch}/p2"]):
+        f = [x for x in os.listdir(src) if x.endswith(".parquet")][0]
+        shutil.copy(f"{src}/{f}", f"{landing}/part-{i}.parquet")
+    run = f"{scratch}/run"
+    order_state.start(spark, landing, d, run, max_files_per_trigger=1)
+    got = {r.order_id: r for r in order_state.current(spark, d, run).collect()}
+    both = spark.createDataFrame(rows1 + rows2, schema)
+    expected = {r.order_id: r for r in ro.order_totals(ro.with_totals(t.dine_orders, ro.current_order_lines(
+        both, t.dine_orders, t.menu_items, t.branches), both, t.branches)).collect()}
+    assert got[a] == expected[a] and got[b] == expected[b]
+    assert got[a].version_no == 2 and got[b].version_no == 2
