@@ -195,29 +195,47 @@ def cascade_delete_orders_job(spark: SparkSession, data_dir: str, out_root: str
     return spark.read.parquet(f"{run}/report")
 
 
+# Parent tables and their keys, renumbered parents first.
+PARENT_KEYS: list[tuple[str, str]] = [
+    ("branches", "branch_id"), ("dining_tables", "table_id"), ("menu_items", "item_id"),
+    ("qr_sessions", "session_id"), ("dine_orders", "order_id"),
+]
+
+
+def renumbering(table: DataFrame, key: str) -> DataFrame:
+    """(old_key, new_key): the table's distinct keys numbered consecutively in key
+    order, starting after the largest current key, so a new key can never collide with
+    an old one still held by a reference that has no parent row."""
+    keys = table.filter(F.col(key).isNotNull()).select(key).distinct()
+    start = (keys.agg(F.max(key)).first()[0] or 0) + 1
+    return assign_sequence(keys, [key], "new_key", start=start).select(F.col(key).alias("old_key"), "new_key")
+
+
 def cascade_key_update_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Renumber orders gap-free in placement order and carry the new ids into lines and
-    payments; write the three tables to a new run folder and return, per table and
-    column, the rows and how many of them changed key."""
+    """Renumber every parent key gap-free in key order (after its current maximum) and
+    carry each new key into
+    every column that references it; write the updated tables to a new run folder
+    and return, per table and key column, the rows and how many changed value."""
     checkpoint_root(spark)
-    orders = read_table(spark, data_dir, "dine_orders")
-    tables = {"dine_orders": orders, "order_lines": read_table(spark, data_dir, "order_lines"),
-              "payments": read_table(spark, data_dir, "payments")}
-    seq = assign_sequence(distinct_orders(orders).select("order_id", "placed_at"), ["placed_at", "order_id"])
-    mapping = seq.select(F.col("order_id").alias("old_key"), F.col("seq_no").alias("new_key"))
-    updated = cascade_key_update(tables, "dine_orders", mapping)
+    original = _all(spark, data_dir)
+    tables = dict(original)
+    mappings = {}
+    for parent, key in PARENT_KEYS:
+        mappings[parent] = renumbering(original[parent], key)
+        tables = cascade_key_update(tables, parent, mappings[parent])
     run = job_folder(spark, "cascade_key_update", out_root)
-    parts = []
-    for name, df in updated.items():
+    for name, df in tables.items():
         write_table(df, f"{run}/{name}")
     mark_committed(spark, run)
-    for name in updated:
-        before = tables[name].groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
-        changed = (before.join(mapping, F.col("order_id") == F.col("old_key"), "left")
+    columns = [(p, k, p) for p, k in PARENT_KEYS] + [(c, col, p) for c, col, p, _ in FOREIGN_KEYS]
+    parts = []
+    for table, column, parent in columns:
+        per_value = original[table].groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+        summary = (per_value.join(mappings[parent], F.col(column) == F.col("old_key"), "left")
                    .agg(F.sum("n").cast("bigint").alias("rows"),
-                        F.sum(F.when(F.col("new_key").isNotNull() & (F.col("new_key") != F.col("order_id")),
+                        F.sum(F.when(F.col("new_key").isNotNull() & (F.col("new_key") != F.col(column)),
                                      F.col("n")).otherwise(0)).cast("bigint").alias("rows_changed")))
-        parts.append(changed.select(F.lit(name).alias("table_name"), F.lit("order_id").alias("column_name"),
+        parts.append(summary.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
                                     F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
                                     F.coalesce("rows_changed", F.lit(0)).cast("bigint").alias("rows_changed")))
     return integrity._union(parts)

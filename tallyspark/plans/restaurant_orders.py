@@ -31,6 +31,9 @@ AS_OF = dt.datetime(2026, 1, 1)
 # Payment statuses whose captured amount and tip count as money collected.
 COLLECTED = ("CAPTURED", "PARTIALLY_REFUNDED", "REFUNDED")
 
+ORDER_TOTAL_COLUMNS = ["order_id", "subtotal_amount", "tax_amount", "service_charge_amount",
+                       "total_amount", "version_no"]
+
 MONEY = DecimalType(10, 2)
 RATE = DecimalType(5, 4)
 
@@ -179,6 +182,34 @@ def with_totals(orders: DataFrame, current_lines: DataFrame, order_lines: DataFr
             .drop("_sub", "_tax", "_svc_rate", "_changes"))
 
 
+def retotal_orders(line_history: DataFrame, touched_orders: DataFrame, orders: DataFrame,
+                   menu_items: DataFrame, branches: DataFrame) -> DataFrame:
+    """Totals of ``touched_orders`` from the complete change history of every line
+    that has ever belonged to one of them (copies of a change are dropped here)."""
+    history = line_history.dropDuplicates(["change_seq"])
+    lines = current_order_lines(history, orders, menu_items, branches)
+    order_history = history.join(touched_orders, "order_id", "left_semi")
+    touched = distinct_orders(orders).join(touched_orders, "order_id", "left_semi")
+    return with_totals(touched, lines, order_history, branches).select(*ORDER_TOTAL_COLUMNS)
+
+
+def apply_item_changes(history: DataFrame, changes: DataFrame, orders: DataFrame,
+                       menu_items: DataFrame, branches: DataFrame) -> DataFrame:
+    """Apply a batch of line changes on top of ``history`` and return new totals for
+    exactly the orders they touch.
+
+    Touched orders are every order a changed line has ever belonged to (a line moved
+    between orders re-totals both); their lines are replayed from the whole history,
+    so re-applying a batch or receiving a change twice changes nothing.
+    """
+    rows = history.unionByName(changes)
+    touched_orders = (rows.join(changes.select("order_item_id").distinct(), "order_item_id", "left_semi")
+                      .select("order_id").distinct())
+    items = rows.join(touched_orders, "order_id", "left_semi").select("order_item_id").distinct()
+    return retotal_orders(rows.join(items, "order_item_id", "left_semi"), touched_orders,
+                          orders, menu_items, branches)
+
+
 def paid_per_order(payments: DataFrame) -> DataFrame:
     """Per order: collected captured amount, collected tips, and whether any payment
     failed; over distinct payments."""
@@ -230,10 +261,6 @@ class RestaurantTables:
         return settle(self.totals(), self.payments, as_of)
 
 
-ORDER_TOTAL_COLUMNS = ["order_id", "subtotal_amount", "tax_amount", "service_charge_amount",
-                       "total_amount", "version_no"]
-
-
 def order_totals(orders_with_totals: DataFrame) -> DataFrame:
     return orders_with_totals.select(*ORDER_TOTAL_COLUMNS)
 

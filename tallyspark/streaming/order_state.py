@@ -24,8 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from tallyspark.plans.restaurant_orders import (ORDER_TOTAL_COLUMNS, current_order_lines,
-                                                distinct_orders, with_totals)
+from tallyspark.plans.restaurant_orders import distinct_orders, retotal_orders
 from tallyspark.session import job_folder
 from tallyspark.sources.schemas import SCHEMAS
 from tallyspark.sources.tables import read_table
@@ -86,11 +85,8 @@ class OrderStateSink:
                                  "order_id", batch_id).select("order_item_id")
         items = order_items.unionByName(touched_items).distinct()
         history = self._read(spark, self.log_path, _LOG_SCHEMA, "item_bucket", items,
-                             "order_item_id", batch_id).dropDuplicates(["change_seq"])
-        order_history = history.join(touched_orders, "order_id", "left_semi")
-        orders = distinct_orders(self.orders).join(touched_orders, "order_id", "left_semi")
-        lines = current_order_lines(history, self.orders, self.menu_items, self.branches)
-        totals = with_totals(orders, lines, order_history, self.branches).select(*ORDER_TOTAL_COLUMNS)
+                             "order_item_id", batch_id)
+        totals = retotal_orders(history, touched_orders, self.orders, self.menu_items, self.branches)
         append_batch(totals, batch_id, self.totals_path)
 
 

@@ -79,22 +79,26 @@ def test_cascade_delete_matches_sql(spark, scratch):
 
 def test_cascade_key_update_renumbers_children(spark, scratch):
     d = data_dir("odd")
-    summary = {r.table_name: r for r in ri.cascade_key_update_job(spark, d, out_root=scratch).collect()}
-    assert set(summary) == {"dine_orders", "order_lines", "payments"}
+    summary = {(r.table_name, r.column_name): r for r in ri.cascade_key_update_job(spark, d, out_root=scratch).collect()}
+    assert ("payments", "order_id") in summary and ("dining_tables", "branch_id") in summary
     from tallyspark.sources.sinks import latest_committed_run
     run = latest_committed_run(spark, f"{scratch}/cascade_key_update")
-    orders = spark.read.parquet(f"{run}/dine_orders")
-    ids = sorted({r.order_id for r in orders.collect()})
-    assert ids == list(range(1, len(ids) + 1))
-    new_ids = set(ids)
-    pays = spark.read.parquet(f"{run}/payments").collect()
     t = ro.RestaurantTables(spark, d)
-    old_orders = {r.order_id for r in t.dine_orders.collect()}
+    for parent, key in ri.PARENT_KEYS:
+        old = {r[0] for r in getattr(t, parent).select(key).collect() if r[0] is not None}
+        ids = sorted({r[0] for r in spark.read.parquet(f"{run}/{parent}").select(key).collect() if r[0] is not None})
+        assert ids == list(range(max(old) + 1, max(old) + 1 + len(ids))), parent
+    # References that had a parent still point at the same parent row.
+    old_orders = {r.order_id: r.order_number for r in t.dine_orders.collect()}
+    new_orders = {r.order_number: r.order_id for r in spark.read.parquet(f"{run}/dine_orders").collect()}
     old_pays = {r.payment_id: r.order_id for r in t.payments.collect()}
-    for p in pays:
-        if old_pays[p.payment_id] in old_orders:
-            assert p.order_id in new_ids
-    assert summary["payments"].rows == t.payments.count()
+    for p in spark.read.parquet(f"{run}/payments").collect():
+        old = old_pays[p.payment_id]
+        if old in old_orders:
+            assert p.order_id == new_orders[old_orders[old]]
+        else:
+            assert p.order_id == old
+    assert summary[("payments", "order_id")].rows == t.payments.count()
 
 
 def test_apply_defaults_fills_only_omitted(spark):

@@ -163,3 +163,18 @@ def test_assign_sequence_is_gap_free(spark):
     assert len(out) == len(orders)
     by_id = {r.order_id: r.seq_no for r in out}
     assert [by_id[o] for _, o in orders] == list(range(1, len(orders) + 1))
+
+
+def test_apply_item_changes_in_two_batches_equals_full_totals(spark):
+    from pyspark.sql import functions as F
+    d = data_dir("odd")
+    t = ro.RestaurantTables(spark, d)
+    first = t.order_lines.filter(F.pmod(F.col("change_seq"), F.lit(2)) == 0)
+    second = t.order_lines.filter(F.pmod(F.col("change_seq"), F.lit(2)) == 1)
+    touched = {r.order_id for r in second.select("order_id").distinct().collect()}
+    got = {r.order_id: tuple(r) for r in
+           ro.apply_item_changes(first, second, t.dine_orders, t.menu_items, t.branches).collect()}
+    full = {r.order_id: tuple(r) for r in ro.order_totals(t.totals()).collect()}
+    assert touched <= set(got) and set(got) <= set(full)
+    for oid, row in got.items():
+        assert row == full[oid]
