@@ -213,9 +213,9 @@ def renumbering(table: DataFrame, key: str) -> DataFrame:
 
 def cascade_key_update_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Renumber every parent key gap-free in key order (after its current maximum) and
-    carry each new key into
-    every column that references it; write the updated tables to a new run folder
-    and return, per table and key column, the rows and how many changed value."""
+    carry each new key into every column that references it; write the updated tables
+    to a new run folder and return, per table and key column, the rows and how many
+    changed value."""
     checkpoint_root(spark)
     original = _all(spark, data_dir)
     tables = dict(original)
