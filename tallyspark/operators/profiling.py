@@ -81,10 +81,15 @@ def value_counts(df: DataFrame, col: str, count_name: str = "count",
 def histogram(df: DataFrame, col: str, bins: int = 30) -> DataFrame:
     """Equal-width bins over [min, max] of the non-NULL values, empty bins included.
 
-    Bin i covers [lo + (i-1)w, lo + iw); the last bin also holds the maximum.  When
-    min = max the range is widened by 0.5 on each side.  The values are checkpointed,
-    their bounds taken in one global aggregate, and they are then counted per bin with
-    partial aggregation; a ``range`` of bin numbers supplies the empty bins.
+    Edges are e_i = lo + i * (hi - lo) / bins, with the last edge exactly hi; a value v
+    falls in bin i when e_(i-1) <= v < e_i, and the last bin also holds hi.  The first
+    guess floor((v - lo) / step) is corrected by comparing v with the edges themselves,
+    so values lying on an edge in floating point land in the same bin as the edges
+    say.  When min = max the range is widened by 0.5 on each side.
+
+    The values are checkpointed, their bounds taken in one global aggregate, and they
+    are then counted per bin with partial aggregation; a ``range`` of bin numbers
+    supplies the empty bins.
     """
     values = cut_lineage(df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull()))
     mn, mx = values.agg(F.min("v"), F.max("v")).first()
@@ -97,12 +102,19 @@ def histogram(df: DataFrame, col: str, bins: int = 30) -> DataFrame:
     if mn == mx:
         mn, mx = mn - 0.5, mx + 0.5
     lo, hi = F.lit(mn), F.lit(mx)
-    width = (hi - lo) / F.lit(bins)
-    idx = F.floor((F.col("v") - lo) / width).cast("int") + 1
-    counted = (values.select(F.least(F.greatest(idx, F.lit(1)), F.lit(bins)).alias("bin"))
+    step = (hi - lo) / F.lit(float(bins))
+
+    def edge(i):
+        return F.when(i >= bins, hi).otherwise(i.cast("double") * step + lo)
+
+    guess = F.least(F.floor((F.col("v") - lo) * (F.lit(float(bins)) / (hi - lo))).cast("int"), F.lit(bins - 1))
+    placed = values.select("v", guess.alias("g"))
+    fixed = (F.when(F.col("v") < edge(F.col("g")), F.col("g") - 1)
+             .when((F.col("g") != bins - 1) & (F.col("v") >= edge(F.col("g") + 1)), F.col("g") + 1)
+             .otherwise(F.col("g")))
+    counted = (placed.select((fixed + 1).alias("bin"))
                .groupBy("bin").agg(F.count(F.lit(1)).alias("session_count")))
+    zero_based = F.col("bin") - 1
     return (all_bins.join(counted, "bin", "left")
-            .select("bin",
-                    (lo + (F.col("bin") - 1) * width).alias("bin_start"),
-                    (lo + F.col("bin") * width).alias("bin_end"),
+            .select("bin", edge(zero_based).alias("bin_start"), edge(F.col("bin")).alias("bin_end"),
                     F.coalesce("session_count", F.lit(0)).cast("bigint").alias("session_count")))
