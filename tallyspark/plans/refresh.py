@@ -86,9 +86,6 @@ def viewing_strict_refresh(spark: SparkSession, raw: dict[str, DataFrame], out_r
     for table, name in STRICT_OUTPUTS.items():
         clean = vs.clean_strict(raw[table], table)
         if table == "watch_sessions":
-            # Range-partitioning on (date, session) gives each task a contiguous run of
-            # dates, so the writer opens few files per task, and a very busy date can
-            # still be split across tasks by session id.
             ranged = clean.repartitionByRange(F.col("watch_date"), F.col("session_id"))
             typed[table] = run.write(name, ranged.sortWithinPartitions("watch_date"), ["watch_date"])
             typed[table] = typed[table].select(*clean.columns)

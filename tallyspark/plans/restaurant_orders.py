@@ -24,6 +24,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DecimalType
 
+from tallyspark.session import new_run_id
 from tallyspark.sources.tables import read_table
 
 AS_OF = dt.datetime(2026, 1, 1)
@@ -68,8 +69,9 @@ def _price_line(unit_price: Column, tax_rate: Column, quantity: Column) -> dict[
 
 
 def order_branches(orders: DataFrame) -> DataFrame:
-    """(order_id, branch_id), one row per order."""
-    return orders.groupBy("order_id").agg(F.first("branch_id").alias("branch_id"))
+    """(order_id, branch_id), one row per order (the same dedupe as
+    :func:`distinct_orders`, so a plan using both shuffles the orders once)."""
+    return distinct_orders(orders).select("order_id", "branch_id")
 
 
 def current_order_lines(order_lines: DataFrame, orders: DataFrame, menu_items: DataFrame,
@@ -349,8 +351,42 @@ def build_audit_log(settled: DataFrame, payments: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Jobs over a folder of raw tables.
 
-def current_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RestaurantTables(spark, data_dir).current_lines()
+CURRENT_LINE_COLUMNS = ["order_item_id", "order_id", "menu_item_id", "quantity", "item_status", "unit_price",
+                        "tax_rate", "line_subtotal", "line_tax", "line_total", "last_change_seq"]
+
+
+def upsert_current_lines(existing: DataFrame | None, order_lines: DataFrame, orders: DataFrame,
+                         menu_items: DataFrame, branches: DataFrame) -> DataFrame:
+    """Merge a change export into a current-lines table keyed by order_item_id.
+
+    Lines the export touches are replaced by their replayed state, or removed when
+    their latest change is a DELETE; lines it does not touch are kept as they were.
+    """
+    fresh = current_order_lines(order_lines, orders, menu_items, branches)
+    if existing is None:
+        return fresh
+    touched = order_lines.select("order_item_id").distinct()
+    kept = existing.select(*CURRENT_LINE_COLUMNS).join(touched, "order_item_id", "left_anti")
+    return kept.unionByName(fresh)
+
+
+def current_order_lines_job(spark: SparkSession, data_dir: str, table_dir: str | None = None,
+                            out_root: str | None = None) -> DataFrame:
+    """Upsert the change export of ``data_dir`` into the current-lines table kept in
+    ``table_dir`` (a new, empty table when none is given) and return the new version.
+
+    Each version is a new committed run folder under the table folder; the previous
+    version is read, never rewritten.
+    """
+    from tallyspark.session import job_folder
+    from tallyspark.sources.sinks import latest_committed_run, publish
+    t = RestaurantTables(spark, data_dir)
+    base = table_dir or job_folder(spark, "current_order_lines", out_root)
+    previous = latest_committed_run(spark, base) if table_dir else None
+    existing = spark.read.parquet(f"{previous}/current_order_lines") if previous else None
+    merged = upsert_current_lines(existing, t.order_lines, t.dine_orders, t.menu_items, t.branches)
+    run = f"{base}/run={new_run_id()}" if table_dir else base
+    return publish(spark, run, "current_order_lines", merged)
 
 
 def price_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ from tallyspark.functions.dates import RETAIL_DATE_FORMATS, first_date
 from tallyspark.functions.exact import percent, round_money, round_ratio
 from tallyspark.functions.text import is_blank
 from tallyspark.plans.sqltext import percent_sql, ratio_sql
+from tallyspark.session import job_folder
+from tallyspark.sources.sinks import publish
 from tallyspark.sources.tables import read_table
 
 # Columns of the repaired line table, in order.
@@ -185,8 +187,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "store_lines")
 
 
-def standardize_order_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return standardize_order_dates(_lines(spark, data_dir))
+def standardize_order_dates_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Repair the dates and write the repaired line table (dates typed in place of
+    the text) to a new run folder; returns the table as written."""
+    run = job_folder(spark, "standardize_order_dates", out_root)
+    return publish(spark, run, "store_lines", standardize_order_dates(_lines(spark, data_dir)))
 
 
 def quarterly_sales_job(spark: SparkSession, data_dir: str, category: str = "Furnishings") -> DataFrame:
@@ -320,3 +325,17 @@ SELECT CAST(count(*) AS BIGINT) AS total_rows,
   CAST(count(*) FILTER (WHERE r.order_date IS NULL) AS BIGINT) AS repaired_missing
 FROM {_DEDUPED} d JOIN {_REPAIRED} r USING (row_id)
 """
+
+
+def _repair_sql(c: str) -> str:
+    return (f"coalesce(CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+            f"THEN try_strptime({c}, '%m/%d/%Y')::DATE END, "
+            f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}') "
+            f"THEN try_strptime({c}, '%Y/%d/%m')::DATE END)")
+
+
+STANDARDIZE_ORDER_DATES_SQL = f"""
+SELECT row_id, order_id, {_repair_sql('order_date')} AS order_date, {_repair_sql('ship_date')} AS ship_date,
+  customer_id, segment, product_id, category, id_employee, sales, discount, profit
+FROM {_DEDUPED} d
+"""

@@ -29,6 +29,8 @@ from tallyspark.functions.numbers import (SIGNED_DECIMAL, UNSIGNED_DECIMAL, UNSI
                                           drop_zero_fraction, typed)
 from tallyspark.functions.text import (blank_to_null, canonical_country, fill_unknown,
                                        parse_boolean, whitelist)
+from tallyspark.session import job_folder
+from tallyspark.sources.sinks import publish
 from tallyspark.sources.tables import read_table
 
 # Subscription plans accepted by the strict profile.
@@ -135,8 +137,23 @@ def clean_titles_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_titles_strict(read_table(spark, data_dir, "titles"))
 
 
-def clean_sessions_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_sessions_strict(read_table(spark, data_dir, "watch_sessions"))
+def write_sessions_by_date(spark: SparkSession, run_dir: str, typed: DataFrame,
+                           name: str = "clean_sessions_strict") -> DataFrame:
+    """Write typed sessions partitioned by watch_date and return them as read back.
+
+    Range-partitioning on (date, session) gives each task a contiguous run of dates,
+    so the writer opens few files per task, and a very busy date can still be split
+    across tasks by session id.
+    """
+    ranged = typed.repartitionByRange(F.col("watch_date"), F.col("session_id"))
+    return publish(spark, run_dir, name, ranged.sortWithinPartitions("watch_date"), ["watch_date"])
+
+
+def clean_sessions_strict_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Clean the sessions and write the typed table partitioned by watch date to a new
+    run folder; returns the table as written."""
+    typed = clean_sessions_strict(read_table(spark, data_dir, "watch_sessions"))
+    return write_sessions_by_date(spark, job_folder(spark, "clean_sessions_strict", out_root), typed)
 
 
 def clean_reviews_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:

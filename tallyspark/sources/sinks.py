@@ -71,3 +71,12 @@ def written_counts(spark: SparkSession, outputs: dict[str, str]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def publish(spark: SparkSession, run_dir: str, name: str, df: DataFrame,
+            partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as ``<run_dir>/<name>``, commit the run, and return the table as
+    read back (columns in the order of ``df``)."""
+    path = write_table(df, f"{run_dir}/{name}", partition_by)
+    mark_committed(spark, run_dir)
+    return spark.read.parquet(path).select(*df.columns)

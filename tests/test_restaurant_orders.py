@@ -178,3 +178,24 @@ def test_apply_item_changes_in_two_batches_equals_full_totals(spark):
     assert touched <= set(got) and set(got) <= set(full)
     for oid, row in got.items():
         assert row == full[oid]
+
+
+def test_current_lines_upsert_across_exports(spark, scratch):
+    from pyspark.sql import functions as F
+    from tallyspark.sources.sinks import latest_committed_run
+    d = data_dir("odd")
+    t = ro.RestaurantTables(spark, d)
+    first = t.order_lines.filter(F.col("change_seq") <= 2000)
+    cur1 = ro.upsert_current_lines(None, first, t.dine_orders, t.menu_items, t.branches)
+    # The second export repeats the history of the lines it touches, as a change
+    # export of those lines would, plus the later changes.
+    later_items = t.order_lines.filter(F.col("change_seq") > 2000).select("order_item_id").distinct()
+    second = t.order_lines.join(later_items, "order_item_id", "left_semi")
+    cur2 = ro.upsert_current_lines(cur1, second, t.dine_orders, t.menu_items, t.branches)
+    full = ro.current_order_lines(t.order_lines, t.dine_orders, t.menu_items, t.branches)
+    assert sorted(tuple(r) for r in cur2.collect()) == sorted(tuple(r) for r in full.collect())
+    table = f"{scratch}/current_lines"
+    ro.current_order_lines_job(spark, d, table_dir=table).count()
+    again = ro.current_order_lines_job(spark, d, table_dir=table)
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in full.collect())
+    assert latest_committed_run(spark, table) is not None

@@ -7,6 +7,7 @@ from tallyspark.plans import retail
 from tests.oracle import assert_matches_sql
 
 CASES = [
+    (retail.standardize_order_dates_job, retail.STANDARDIZE_ORDER_DATES_SQL),
     (retail.quarterly_sales_job, retail.QUARTERLY_SALES_SQL),
     (retail.discount_impact_job, retail.DISCOUNT_IMPACT_SQL),
     (retail.segment_top_categories_job, retail.SEGMENT_TOP_CATEGORIES_SQL),
