@@ -117,14 +117,22 @@ def standardize_column_names(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def viewing_imputed_refresh(spark: SparkSession, raw: dict[str, DataFrame], out_root: str | None = None) -> DataFrame:
+def viewing_imputed_refresh(spark: SparkSession, raw: dict[str, DataFrame], out_root: str | None = None,
+                            print_snapshot: bool = True) -> DataFrame:
     """Snapshot the raw tables, write the four cleaned tables, the analysis table,
-    the four summaries and the data behind the charts."""
+    the four summaries and the data behind the charts.
+
+    The snapshot (shapes, missing values per column, duplicate rows) is written and,
+    unless ``print_snapshot`` is False, printed: it has one row per table or column.
+    """
     raw = {k: standardize_column_names(v) for k, v in raw.items()}
     run = Run(spark, "viewing_imputed_refresh", out_root)
-    run.write("profile/table_shapes", profiling.table_shapes(raw), listed=False)
-    run.write("profile/null_counts", profiling.null_counts(raw), listed=False)
-    run.write("profile/duplicate_counts", profiling.duplicate_counts(raw), listed=False)
+    snapshot = [run.write("profile/table_shapes", profiling.table_shapes(raw), listed=False),
+                run.write("profile/null_counts", profiling.null_counts(raw), listed=False),
+                run.write("profile/duplicate_counts", profiling.duplicate_counts(raw), listed=False)]
+    if print_snapshot:
+        for part in snapshot:
+            part.show(200, truncate=False)
     v = run.write("clean_viewers_imputed", vi.clean_viewers_imputed(raw["viewers"]))
     t = run.write("clean_titles_imputed", vi.clean_titles_imputed(raw["titles"]))
     s = run.write("clean_sessions_imputed", vi.clean_sessions_imputed(raw["watch_sessions"]))
