@@ -25,13 +25,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tallyspark.plans.restaurant_orders import distinct_orders, retotal_orders
-from tallyspark.session import job_folder
+from tallyspark.session import cut_lineage, job_folder
 from tallyspark.sources.schemas import SCHEMAS
 from tallyspark.sources.tables import read_table
 from tallyspark.streaming.common import BATCH, append_batch, file_stream, latest_per_key, run_to_completion
 
 
-BUCKETS = 64
+BUCKETS = 16
 
 
 def _bucket(col: str, buckets: int) -> F.Column:
@@ -69,21 +69,29 @@ class OrderStateSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changes = batch.dropDuplicates(["change_seq"])
-        (changes.withColumns({BATCH: F.lit(batch_id).cast("bigint"),
-                              "item_bucket": _bucket("order_item_id", self.buckets)})
+        # Shuffling the batch on the bucket first gives one writer per bucket, so a
+        # batch adds one file per touched bucket rather than one per task and bucket.
+        (batch.dropDuplicates(["change_seq"])
+         .withColumns({BATCH: F.lit(batch_id).cast("bigint"),
+                       "item_bucket": _bucket("order_item_id", self.buckets)})
+         .repartition(self.buckets, "item_bucket")
          .write.mode("append").partitionBy("item_bucket").parquet(self.log_path))
+        # Continue from the written log rather than the source: the batch is read once.
+        changes = (spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
+                   .filter(F.col(BATCH) == batch_id).drop(BATCH, "item_bucket"))
         (changes.select("order_id", "order_item_id").distinct()
          .withColumns({BATCH: F.lit(batch_id).cast("bigint"),
                        "order_bucket": _bucket("order_id", self.buckets)})
+         .repartition(self.buckets, "order_bucket")
          .write.mode("append").partitionBy("order_bucket").parquet(self.index_path))
         touched_items = changes.select("order_item_id").distinct()
         rows = self._read(spark, self.log_path, _LOG_SCHEMA, "item_bucket", touched_items,
                           "order_item_id", batch_id)
-        touched_orders = rows.select("order_id").distinct()
+        # The touched key sets are small and used several times: materialise them once.
+        touched_orders = cut_lineage(rows.select("order_id").distinct())
         order_items = self._read(spark, self.index_path, _INDEX_SCHEMA, "order_bucket", touched_orders,
                                  "order_id", batch_id).select("order_item_id")
-        items = order_items.unionByName(touched_items).distinct()
+        items = cut_lineage(order_items.unionByName(touched_items).distinct())
         history = self._read(spark, self.log_path, _LOG_SCHEMA, "item_bucket", items,
                              "order_item_id", batch_id)
         totals = retotal_orders(history, touched_orders, self.orders, self.menu_items, self.branches)
