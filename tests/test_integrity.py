@@ -3,7 +3,6 @@ import json
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyspark.plans import restaurant_integrity as ri
 from tallyspark.plans import restaurant_orders as ro

@@ -1,8 +1,6 @@
 import os
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from tallyspark.operators import derive
 from tallyspark.operators.dedupe import dedupe_keep_first
 from tallyspark.plans.restaurant_orders import reprice_order_lines

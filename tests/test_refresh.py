@@ -1,7 +1,6 @@
 import pytest
-from pyspark.sql import functions as F
 
-from tallyspark.plans import refresh, restaurant_reports as rr, restaurant_sql as rs, retail
+from tallyspark.plans import refresh, restaurant_sql as rs, retail
 from tallyspark.plans import viewing_imputed as vi, viewing_reports as vr, viewing_strict as vs
 from tallyspark.sources.sinks import latest_committed_run
 from tests.conftest import data_dir
