@@ -1,8 +1,8 @@
 """Restaurant order maintenance: lines, prices, totals and payment settlement.
 
-The source system prices a line and re-totals its order inside row triggers, one row
-at a time.  Here the same rules run as set-based jobs over the change export of order
-lines (one row per committed change, ``change_seq`` giving commit order):
+Pricing a line and re-totalling its order are rules a database would run in row
+triggers, one row at a time.  Here they run as set-based jobs over the change export
+of order lines (one row per committed change, ``change_seq`` giving commit order):
 
 1. **Current lines** -- each line's rows replayed in ``change_seq`` order.  The replay
    only needs "the latest row", "the first row" and "the latest non-NULL price/rate",
@@ -13,8 +13,8 @@ lines (one row per committed change, ``change_seq`` giving commit order):
    discount, and a version number counting the order's distinct changes.
 3. **Settlement** -- collected payments plus tips against the total.
 
-Money is decimal throughout and rounded half away from zero at each step the source
-rounds, so results agree to the cent.
+Money is decimal throughout and rounded half away from zero at each pricing step (line
+subtotal, line tax, service charge), so results are exact to the cent.
 """
 
 from __future__ import annotations

@@ -44,8 +44,7 @@ def repair_date(lines: DataFrame, col: str) -> F.Column:
 def standardize_order_dates(lines: DataFrame) -> DataFrame:
     """One row per row_id with order_date and ship_date as real dates.
 
-    ISO text such as 2016-12-05 matches neither layout and becomes NULL, as in the
-    original repair.  Already-typed date columns pass through unchanged, so running
+    ISO text such as 2016-12-05 matches neither layout and becomes NULL.  Already-typed date columns pass through unchanged, so running
     the repair on its own output is harmless.
     """
     d = distinct_lines(lines)

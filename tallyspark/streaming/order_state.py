@@ -76,7 +76,7 @@ class OrderStateSink:
                        "item_bucket": _bucket("order_item_id", self.buckets)})
          .repartition(self.buckets, "item_bucket")
          .write.mode("append").partitionBy("item_bucket").parquet(self.log_path))
-        # Continue from the written log rather than the source: the batch is read once.
+        # Continue from the written log rather than the stream input: the batch is read once.
         changes = (spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
                    .filter(F.col(BATCH) == batch_id).drop(BATCH, "item_bucket"))
         (changes.select("order_id", "order_item_id").distinct()
