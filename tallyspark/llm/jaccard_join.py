@@ -19,8 +19,9 @@ from tallyspark.llm import words as W
 from tallyspark.llm.components import connected_components
 from tallyspark.session import cut_lineage
 
-#: Shingles are counted in 2 ** 20 slots; the order of rarity needs no exact counts.
-SLOT_BITS, SLOT_BLOCK = 20, 4096
+#: Shingles are counted in 2 ** 22 slots, up to 255 a task; the order of rarity needs no
+#: exact counts.
+SLOT_BITS, SLOT_BLOCK = 22, 16384
 #: Sets that take part in no comparison are dropped early by a filter of 2 ** 25 bits.
 FILTER_BITS = 25
 
@@ -40,10 +41,11 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
 def _describe(words: int):
     """One row a document, then the task's shingle counts in blocks of slots."""
     def describe(batches):
-        counts, schema = np.zeros(1 << SLOT_BITS, np.uint32), None
+        counts, schema = np.zeros(1 << SLOT_BITS, np.uint8), None
         for batch, found, ids in _sets(batches, words):
             schema = batch.schema.field("id")
-            counts += np.bincount(_slots(np.concatenate(found)), minlength=len(counts)).astype(np.uint32)
+            slots, times = np.unique(_slots(np.concatenate(found)), return_counts=True)
+            counts[slots] = np.minimum(counts[slots] + times, 255)
             sizes = np.array([len(s) for s in found], np.int64)
             n = len(ids)
             yield pa.RecordBatch.from_arrays(
@@ -60,7 +62,7 @@ def _describe(words: int):
 
 
 def _add_counts(block: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(c.as_buffer(), np.uint32).astype(np.int64) for c in block.column("counts"))
+    total = sum(np.frombuffer(c.as_buffer(), np.uint8).astype(np.int64) for c in block.column("counts"))
     rarity = np.log2(np.maximum(total, 1)).astype(np.uint8)
     return pa.table({"block": block.column("block")[:1], "rarity": pa.array([rarity.tobytes()], pa.binary())})
 
@@ -92,8 +94,8 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut sorted lists into runs that no similar pair can cross: (pivot, set, size).
 
     Entries come by shingle and size.  One that reaches no set as large as the next ends
-    a block, and the pairs across it are skipped.  Only the open run's first entry and
-    its reach are kept between batches.
+    a block, and the pairs across it are skipped; so are sets that no other in the block
+    can match.  Only the open run's pivot and furthest reach are kept between batches.
     """
     carry = [np.zeros(0, np.int64)] * 4
     for batch in batches:
@@ -102,16 +104,28 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for c, n in zip(carry, ("shingle", "size", "set", "reach")))
         if not len(shingle):
             continue
+        at = np.arange(len(shingle))
         new = np.r_[True, shingle[1:] != shingle[:-1]]
         number = np.cumsum(new)
-        furthest = np.maximum.accumulate((number << 32) + reach)
+        furthest = np.maximum.accumulate((number << 32) + reach) - (number << 32)
         cut = new.copy()
-        cut[1:] |= furthest[:-1] - (number[1:] << 32) < size[1:]
-        first = np.flatnonzero(cut)[np.cumsum(cut) - 1]
-        carry = [x[first[-1]:first[-1] + 1] for x in (shingle, size, own)] + [
-            furthest[-1:] - (number[-1:] << 32)]
-        met = own != own[first]
-        pairs = np.unique(np.stack([own[first][met], size[first][met], own[met], size[met]]), axis=1)
+        cut[1:] |= furthest[:-1] < size[1:]
+        run = np.cumsum(cut)
+        first = np.flatnonzero(cut)[run - 1]
+        # A pair needs each set within the other's reach: look at the smaller sets first.
+        within = np.searchsorted((run << 32) + size, (run << 32) + reach, side="right")
+        smaller = np.minimum(within, at)
+        met = (smaller > first) & (furthest[smaller - 1] >= size)
+        counted = np.r_[0, np.cumsum(met)]
+        larger = counted[np.maximum(within, at + 1)] > counted[at + 1]
+        kept = met | larger | ((run == run[-1]) & (reach >= size[-1]))
+        kept[0] |= len(carry[0]) > 0  # the pivot so far
+        leads = np.flatnonzero(kept)
+        place = np.minimum(np.searchsorted(leads, first), max(len(leads) - 1, 0))
+        pivot = np.where(run[leads[place]] == run, leads[place], first) if len(leads) else first
+        carry = [np.array([x[pivot[-1]]]) for x in (shingle, size, own)] + [furthest[-1:]]
+        kept &= own != own[pivot]
+        pairs = np.unique(np.stack([own[pivot][kept], size[pivot][kept], own[kept], size[kept]]), axis=1)
         yield pa.RecordBatch.from_arrays([pa.array(p) for p in pairs], names=["pivot", "pivot_size", "set", "size"])
 
 
@@ -192,7 +206,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sizes = described.filter("block is null").select("id", "size", "set")
     rarity = np.zeros(1 << SLOT_BITS, np.uint8)
     for row in (described.filter("block is not null").groupBy("block")
-                .applyInArrow(_add_counts, "block int, rarity binary").collect()):  # 1 MB in all
+                .applyInArrow(_add_counts, "block int, rarity binary").collect()):  # 4 MB in all
         rarity[row[0] * SLOT_BLOCK:(row[0] + 1) * SLOT_BLOCK] = np.frombuffer(row[1], np.uint8)
     rarity = spark.sparkContext.broadcast(rarity)
 
@@ -259,7 +273,9 @@ def _wanted_sets(texts: DataFrame, wanted: DataFrame, words: int, kind: str) ->
                  pa.array([found[k].tobytes() for k in kept], pa.binary())], names=["first", "set", "shingles"])
 
     sets = texts.mapInArrow(emit, f"first {kind}, set bigint, shingles binary")
-    return sets.join(wanted, ["first", "set"]).select("set", "shingles").dropDuplicates(["set"])
+    # One key for the join, the removal of repeated rows and what follows: one shuffle.
+    return (sets.join(wanted.withColumnRenamed("first", "owner"), "set").filter("first = owner")
+            .select("set", "shingles").dropDuplicates(["set"]))
 
 
 def jaccard_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
