@@ -37,7 +37,7 @@ def _count(order: int, parts: int):
     def count(group: pa.Table) -> pa.Table:
         found, _ = grams(group.column("text"), order)
         keys, times = np.unique(np.concatenate(found), return_counts=True)
-        cuts = np.searchsorted(keys, np.arange(1, parts, dtype=np.uint64) * np.uint64(2 ** 64 // parts))
+        cuts = np.searchsorted(keys, np.array([k * 2 ** 64 // parts for k in range(1, parts)], np.uint64))
         pieces = [(p, k, t) for p, (k, t) in enumerate(zip(np.split(keys, cuts), np.split(times, cuts))) if len(k)]
         return pa.table({
             "part": pa.array([p for p, _, _ in pieces], pa.int64()),
