@@ -22,6 +22,9 @@ from tallyspark.session import cut_lineage
 #: Shingles are counted in 2 ** 22 slots, up to 255 a task; the order of rarity needs no
 #: exact counts.
 SLOT_BITS, SLOT_BLOCK = 22, 16384
+#: Shingles of a set in each of so many classes, modulo 256: the profile that tells most
+#: unlike sets apart before their shingles are read.
+PROFILE = 128
 #: Sets that take part in no comparison are dropped early by a filter of 2 ** 25 bits.
 FILTER_BITS = 25
 
@@ -48,9 +51,11 @@ def _describe(words: int):
             counts[slots] = np.minimum(counts[slots] + times, 255)
             sizes = np.array([len(s) for s in found], np.int64)
             n = len(ids)
+            classes = np.repeat(np.arange(n) * PROFILE, sizes) + (np.concatenate(found) % np.uint64(PROFILE)).astype(np.int64)
+            profiles = np.bincount(classes, minlength=n * PROFILE).astype(np.uint8).reshape(n, PROFILE)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes), pa.array(ids, mask=sizes == 0), pa.nulls(n, pa.int32()),
-                 pa.nulls(n, pa.binary())], names=["id", "size", "set", "block", "counts"])
+                 pa.array([p.tobytes() for p in profiles], pa.binary())], names=["id", "size", "set", "block", "counts"])
         if schema is not None:
             blocks = counts.reshape(-1, SLOT_BLOCK)
             n = len(blocks)
@@ -129,6 +134,29 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(p) for p in pairs], names=["pivot", "pivot_size", "set", "size"])
 
 
+def _alike(percent: int):
+    def alike(part: pa.Table) -> pa.Table:
+        """Keep the rows of a pivot whose profile allows a link with another row's.
+
+        Profiles differ by no more than the sets do, so no link is lost.
+        """
+        part = part.sort_by("pivot")
+        pivots, sizes = part.column("pivot").to_numpy(), part.column("size").to_numpy()
+        profiles = np.frombuffer(b"".join(part.column("profile").to_pylist()), np.uint8).reshape(-1, PROFILE)
+        kept = np.zeros(len(pivots), bool)
+        cuts = [0, *(np.flatnonzero(np.diff(pivots)) + 1).tolist(), len(pivots)]
+        for a, b in zip(cuts, cuts[1:]):
+            for k in range(a, b - 1):
+                apart = profiles[k + 1:b] - profiles[k]
+                apart = np.minimum(apart, -apart).sum(1, dtype=np.int64)  # both modulo 256
+                both = sizes[k + 1:b] + sizes[k]
+                close = apart <= both - 2 * -(-percent * both // (100 + percent))
+                kept[k] |= close.any()
+                kept[k + 1:b] |= close
+        return part.select(["pivot", "set", "size"]).filter(pa.array(kept))
+    return alike
+
+
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """All numbers of all ranges [start, end)."""
     sizes = ends - starts
@@ -214,19 +242,27 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     pairs = cut_lineage(lists.repartition("shingle").sortWithinPartitions("shingle", "size", "set").mapInArrow(
         _gather, "pivot bigint, pivot_size bigint, set bigint, size bigint").distinct())
 
+    # Each pivot is a row of its own group.
+    rows = pairs.select("pivot", "set", "size").union(pairs.select("pivot", "pivot", "pivot_size").distinct())
     weight = F.sum(F.col("size") + 256)
-    groups = pairs.groupBy("pivot", "pivot_size").agg(F.ceil(weight / group_shingles).alias("blocks"))
-    total = pairs.agg(weight).first()[0] or 0
-    parts = total // group_shingles + 1
+    large = rows.groupBy("pivot").agg(weight.alias("weight")).filter(F.col("weight") > group_shingles)
+    parts = (rows.agg(weight).first()[0] or 0) // group_shingles + 1
+    profiles = described.filter("set is not null").groupBy("set").agg(F.first("counts").alias("profile"))
+    small = (rows.join(large, "pivot", "left_anti").join(profiles, "set")
+             .withColumn("part", F.pmod(F.xxhash64("pivot"), F.lit(parts))).groupBy("part")
+             .applyInArrow(_alike(percent), "pivot bigint, set bigint, size bigint"))
+    rows = cut_lineage(small.union(rows.join(large, "pivot", "left_semi").select("pivot", "set", "size")))
+
+    groups = rows.groupBy("pivot").agg(F.ceil(weight / group_shingles).alias("blocks"))
     firsts = sizes.filter("set is not null").groupBy("set").agg(F.min("id").alias("first"))
-    wanted = pairs.select("set").union(groups.select("pivot")).distinct().join(firsts, "set")
+    wanted = rows.select("set").distinct().join(firsts, "set")
     compared = _wanted_sets(texts, wanted, words, kind)
 
-    members = pairs.join(groups.select("pivot", "blocks"), "pivot").withColumn(
-        "block", F.pmod(F.xxhash64("set"), F.col("blocks")))
-    pivots = groups.select("pivot", F.col("pivot").alias("set"), "blocks", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    placed = (members.select("pivot", "set", "block", F.lit(1).alias("order"))
-              .union(pivots.select("pivot", "set", "block", F.lit(0))).withColumn("guest", F.lit(0)))
+    members = rows.join(groups, "pivot").withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    leads = members.filter("set = pivot").select("pivot", "set", every_block, F.lit(0))
+    placed = (members.filter("set != pivot").select("pivot", "set", "block", F.lit(1).alias("order"))
+              .union(leads).withColumn("guest", F.lit(0)))
 
     def compare(placed: DataFrame) -> DataFrame:
         return (placed.join(compared, "set").withColumn("part", F.pmod(F.xxhash64("pivot", "block"), F.lit(parts)))
@@ -237,7 +273,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     if groups.filter("blocks > 1").head(1):
         # A set not linked with a pivot that has several blocks also visits the others.
         known = roots.select(F.col("node").alias("set"), "root")
-        strangers = (members.filter("blocks > 1").join(known, "set", "left")
+        strangers = (members.filter("blocks > 1 and set != pivot").join(known, "set", "left")
                      .join(known.withColumnsRenamed({"set": "pivot", "root": "pivot_root"}), "pivot", "left")
                      .filter("root is null or pivot_root is null or root != pivot_root"))
         visits = strangers.withColumn("visited", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).filter("visited != block")
