@@ -144,7 +144,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, vocabulary_file: st
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, weights = model.value
-        for batch in W.chunks(batches, "text", 2 << 20):
+        for batch in W.chunks(batches, "text", 1 << 19):
             raw, begins, ends, number, row = distinct_words(batch.column("text"))
             logs = np.zeros((len(weights), batch.num_rows))
             if len(begins):
