@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tallyspark.llm import words as W
 
 BACKOFF = 0.4
+#: Bytes of an n-gram's hash: among 100 million n-grams, some twenty pairs share one.
+KEY_BYTES = 6
 
 
 def grams(texts: pa.ChunkedArray, order: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -24,34 +26,43 @@ def grams(texts: pa.ChunkedArray, order: int) -> tuple[list[np.ndarray], np.ndar
     hashes, rows = W.word_hashes(texts.combine_chunks())
     row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
     place = np.arange(len(hashes)) - rows[row]
-    out = [np.ones(len(hashes), np.uint64)]
+    out = [np.full(len(hashes), 1, np.uint64)]
     for n in range(1, order + 1):
         found = np.zeros(len(hashes), np.uint64)
         if len(hashes) >= n:
             found[n - 1:] = W.join_hashes(hashes, n)
-        out.append(np.where(place >= n - 1, found, 0))
+        out.append(np.where(place >= n - 1, found >> np.uint64(64 - 8 * KEY_BYTES), 0))
     return out, row
 
 
+def pack_keys(keys: np.ndarray) -> bytes:
+    return keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].tobytes()
+
+
+def unpack_keys(packed: pa.Scalar) -> np.ndarray:
+    parts = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, KEY_BYTES)
+    return np.pad(parts, ((0, 0), (0, 8 - KEY_BYTES))).view(np.uint64)[:, 0]
+
+
 def _count(order: int, parts: int):
     def count(group: pa.Table) -> pa.Table:
         found, _ = grams(group.column("text"), order)
         keys, times = np.unique(np.concatenate(found), return_counts=True)
-        cuts = np.searchsorted(keys, np.array([k * 2 ** 64 // parts for k in range(1, parts)], np.uint64))
+        cuts = np.searchsorted(keys, np.array([(k << 8 * KEY_BYTES) // parts for k in range(1, parts)], np.uint64))
         pieces = [(p, k, t) for p, (k, t) in enumerate(zip(np.split(keys, cuts), np.split(times, cuts))) if len(k)]
         return pa.table({
             "part": pa.array([p for p, _, _ in pieces], pa.int64()),
             "chunk": pa.array([group.column("chunk")[0].as_py()] * len(pieces), pa.int64()),
-            "keys": pa.array([k.tobytes() for _, k, _ in pieces], pa.binary()),
+            "keys": pa.array([pack_keys(k) for _, k, _ in pieces], pa.binary()),
             "times": pa.array([t.astype(np.uint32).tobytes() for _, _, t in pieces], pa.binary())})
     return count
 
 
 def _total(part: pa.Table) -> pa.Table:
-    keys = [np.frombuffer(k.as_buffer(), np.uint64) for k in part.column("keys")]
+    keys = [unpack_keys(k) for k in part.column("keys")]
     times = np.concatenate([np.frombuffer(t.as_buffer(), np.uint32) for t in part.column("times")])
     _, number = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(number, times).astype(np.int64)[number]
+    totals = np.bincount(number, times).astype(np.float32)[number]
     answers = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
     return pa.table({"part": part.column("part"), "chunk": part.column("chunk"),
                      "totals": pa.array([a.tobytes() for a in answers], pa.binary())})
@@ -63,12 +74,12 @@ def _score(order: int):
         n_docs, n_words = group.num_rows, len(row)
         keys, number = np.unique(np.concatenate(found), return_inverse=True)
         answers = answers.sort_by("part")
-        totals = np.concatenate([np.zeros(0, np.int64), *(
-            np.frombuffer(t.as_buffer(), np.int64) for t in answers.column("totals"))])
+        totals = np.concatenate([np.zeros(0, np.float32), *(
+            np.frombuffer(t.as_buffer(), np.float32) for t in answers.column("totals"))])
         # Without the document's own occurrences, or it would predict itself.
         own = number * n_docs + np.tile(row, order + 1)
         _, of_own, times = np.unique(own, return_inverse=True, return_counts=True)
-        rest = (totals[number] - times[of_own]).reshape(order + 1, n_words)
+        rest = (totals[number].astype(float) - times[of_own]).reshape(order + 1, n_words)
         corpus = np.maximum(rest[0], 1)
         value = np.maximum(rest[1], BACKOFF) / corpus if n_words else np.zeros(0)
         for n in range(2, order + 1):
@@ -79,12 +90,12 @@ def _score(order: int):
         length = np.bincount(row, minlength=n_docs)
         score = np.bincount(row, np.log(value), n_docs)
         return pa.table({"id": group.column("id"), "n_words": pa.array(length, pa.int64()),
-                         "score": pa.array(score, mask=length == 0)})
+                         "score": pa.array(score.astype(float), mask=length == 0)})
     return score
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = 2,
-                    group_bytes: int = 8 << 20) -> DataFrame:
+                    group_bytes: int = 3 << 20) -> DataFrame:
     """Score each text by a model of all others: (id, n_words, score, mean_score).
 
     ``score`` sums the natural logarithms of the words' stupid-backoff scores with
