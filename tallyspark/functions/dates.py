@@ -1,13 +1,14 @@
 """Lenient date and date-time parsing.
 
-Only four-digit years are accepted and a date must exist in the calendar.  Date-times
-are parsed in the session time zone and returned as wall-clock ``timestamp_ntz``;
-sessions built with :func:`tallyspark.session.build_session` run in UTC, where that
-round trip is exact.
+A layout only matches its exact number of digits (one or two for ``M`` and ``d``), and a
+date must exist in the calendar.  Date-times are wall-clock ``timestamp_ntz`` whatever
+the session's time zone.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, functions as F
 
 from tallyspark.functions.text import col_of
@@ -15,14 +16,11 @@ from tallyspark.functions.text import col_of
 # Date layouts tried in order: year-month-day, month/day/year, day/month/year.
 FLEXIBLE_DATE_FORMATS = ("yyyy-M-d", "M/d/yyyy", "d/M/yyyy")
 
-# Date-time layouts tried in order: ISO with a space or a 'T' (optional fraction of
-# one to six digits), then month-first, then day-first.
-FLEXIBLE_DATETIME_FORMATS = (
-    "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-    "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
-    "M/d/yyyy HH:mm:ss",
-    "d/M/yyyy HH:mm:ss",
-)
+# Date-times: ISO with a space or a 'T' and an optional fraction of one to six digits;
+# or month-first, then day-first, without a fraction.
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+SLASHED_DATETIME = r"^\S+ \d{2}:\d{2}:\d{2}$"
+SLASHED_DATE_FORMATS = ("M/d/yyyy", "d/M/yyyy")
 
 # Retail order dates: month/day/year, else year/day/month.
 RETAIL_DATE_FORMATS = ("M/d/yyyy", "yyyy/d/M")
@@ -30,7 +28,13 @@ RETAIL_DATE_FORMATS = ("M/d/yyyy", "yyyy/d/M")
 
 def first_date(c: str | Column, formats: tuple[str, ...]) -> Column:
     x = col_of(c)
-    return F.coalesce(*[F.try_to_date(x, f) for f in formats])
+
+    digits = {"yyyy": r"\d{4}", "M": r"\d{1,2}", "d": r"\d{1,2}"}
+
+    def pattern(layout: str) -> str:
+        return "^" + re.sub("[a-zA-Z]+", lambda m: digits[m[0]], layout) + "$"
+
+    return F.coalesce(*[F.when(x.rlike(pattern(f)), F.try_to_date(x, f)) for f in formats])
 
 
 def flexible_date(c: str | Column) -> Column:
@@ -41,5 +45,7 @@ def flexible_date(c: str | Column) -> Column:
 
 def flexible_datetime(c: str | Column) -> Column:
     x = col_of(c)
-    parsed = F.coalesce(*[F.try_to_timestamp(x, F.lit(f)) for f in FLEXIBLE_DATETIME_FORMATS])
-    return parsed.cast("timestamp_ntz")
+    day = (F.when(x.rlike(ISO_DATETIME), first_date(F.substring(x, 1, 10), FLEXIBLE_DATE_FORMATS[:1]))
+           .when(x.rlike(SLASHED_DATETIME), first_date(F.substring_index(x, " ", 1), SLASHED_DATE_FORMATS)))
+    time = F.regexp_extract(x, r"\d{2}:.*$", 0)
+    return F.concat(day.cast("string"), F.lit(" "), time).try_cast("timestamp_ntz")

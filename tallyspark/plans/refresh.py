@@ -35,7 +35,7 @@ class Run:
         path = write_table(df, f"{self.dir}/{name}", partition_by)
         if listed:
             self.outputs[name] = path
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def commit(self) -> DataFrame:
         mark_committed(self.spark, self.dir)
@@ -132,7 +132,7 @@ def viewing_imputed_refresh(spark: SparkSession, raw: dict[str, DataFrame], out_
                 run.write("profile/duplicate_counts", profiling.duplicate_counts(raw), listed=False)]
     if print_snapshot:
         for part in snapshot:
-            part.show(200, truncate=False)
+            part.show(part.count(), truncate=False)
     v = run.write("clean_viewers_imputed", vi.clean_viewers_imputed(raw["viewers"]))
     t = run.write("clean_titles_imputed", vi.clean_titles_imputed(raw["titles"]))
     s = run.write("clean_sessions_imputed", vi.clean_sessions_imputed(raw["watch_sessions"]))
@@ -142,8 +142,8 @@ def viewing_imputed_refresh(spark: SparkSession, raw: dict[str, DataFrame], out_
     run.write("avg_watch_time_by_genre_imputed", vi.avg_watch_time_by_genre_imputed(a))
     run.write("avg_rating_by_device_imputed", vi.avg_rating_by_device_imputed(r))
     run.write("top_countries_imputed", vi.top_countries_imputed(v))
-    run.write("watch_time_histogram", vi.watch_time_histogram(a))
-    run.write("plan_value_counts", vi.plan_value_counts(raw["viewers"]))
+    run.write("watch_time_histogram", vi.watch_time_histogram(a), listed=False)
+    run.write("plan_value_counts", vi.plan_value_counts(raw["viewers"]), listed=False)
     return run.commit()
 
 

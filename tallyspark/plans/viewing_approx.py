@@ -1,8 +1,7 @@
 """Approximate viewing statistics for the heavily skewed session table.
 
-Quantiles use Greenwald-Khanna sketches merged across partitions and distinct counts
-use HyperLogLog++ for very heavy titles; where an exact answer costs no more than a
-sketch (per-title counts, distinct viewers of ordinary titles) it is computed exactly.
+Quantiles use Greenwald-Khanna sketches merged across partitions; where an exact answer
+costs no more than a sketch (counts and distinct viewers per title) it is computed exactly.
 Every aggregation is partial on the map side, so a hot title or viewer costs no more
 than any other key.
 """
@@ -20,13 +19,6 @@ from tallyspark.sources.tables import read_table
 
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
-# Below this sketch estimate the distinct count is recomputed exactly; it is far
-# above 100 so that every true count of 100 or fewer is covered.
-EXACT_BELOW = 300
-
-# Titles with at least this many sessions are counted with a sketch.
-HEAVY_SESSIONS = 50_000
-
 
 def _ids(sessions: DataFrame) -> DataFrame:
     s = sessions.select(strip_whitespace("movie_id").alias("movie_id"),
@@ -34,35 +26,16 @@ def _ids(sessions: DataFrame) -> DataFrame:
     return s.filter((F.col("movie_id") != "") & F.col("movie_id").isNotNull())
 
 
-def approx_distinct_viewers_per_title(sessions: DataFrame, rsd: float = 0.01,
-                                      heavy_sessions: int = HEAVY_SESSIONS) -> DataFrame:
-    """Distinct viewers per title, exact where that is cheap and sketched where it is not.
-
-    * Ordinary titles: an exact two-level count (the first shuffle is on
-      (title, viewer) and re-watches collapse in partial aggregation, the second
-      carries one partial count per title and partition), so no task holds a whole
-      title.
-    * Titles with at least ``heavy_sessions`` sessions: a HyperLogLog++ sketch with
-      standard error ``rsd``; each partition ships one fixed-size sketch per heavy
-      title instead of its viewer ids.  A sketch estimate under :data:`EXACT_BELOW`
-      (a heavy title watched again and again by few viewers) is recounted exactly.
+def approx_distinct_viewers_per_title(sessions: DataFrame) -> DataFrame:
+    """Distinct viewers per title, counted exactly.
 
-    Heavy titles are at most (sessions / heavy_sessions), which bounds the key set
-    joined back to the sessions.
+    The count has two levels: the first shuffle is on (title, viewer), where repeated
+    visits have already collapsed, and the second carries one partial count per title and
+    partition.  So no task holds a whole title, however popular, and a sketch per title
+    would save nothing.
     """
-    s = cut_lineage(_ids(sessions).filter((F.col("user_id") != "") & F.col("user_id").isNotNull()))
-    sizes = s.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
-    heavy = sizes.filter(F.col("n") >= heavy_sessions).select("movie_id")
-    light = (s.join(heavy, "movie_id", "left_anti").groupBy("movie_id")
-             .agg(F.count_distinct("user_id").alias("viewers")))
-    sketched = (s.join(heavy, "movie_id", "left_semi").groupBy("movie_id")
-                .agg(F.approx_count_distinct("user_id", rsd).alias("est")))
-    few = sketched.filter(F.col("est") < EXACT_BELOW).select("movie_id")
-    recount = (s.join(few, "movie_id", "left_semi").groupBy("movie_id")
-               .agg(F.count_distinct("user_id").alias("exact")))
-    heavy_out = (sketched.join(recount, "movie_id", "left")
-                 .select("movie_id", F.coalesce("exact", "est").alias("viewers")))
-    return light.unionByName(heavy_out).select("movie_id", F.col("viewers").cast("bigint").alias("approx_viewers"))
+    s = _ids(sessions).filter((F.col("user_id") != "") & F.col("user_id").isNotNull())
+    return s.groupBy("movie_id").agg(F.count_distinct("user_id").cast("bigint").alias("approx_viewers"))
 
 
 def approx_watch_minutes_quantiles(strict_sessions: DataFrame) -> DataFrame:

@@ -117,11 +117,11 @@ def top_genres_by_watch_time(sessions: DataFrame, titles: DataFrame, n: int = 10
 def dedupe_viewers_by_email(viewers: DataFrame) -> DataFrame:
     """One viewer per lower-cased email: the earliest created account.
 
-    Ties go to the smallest user_id, then age, country, plan and spend (NULL last).
+    Ties go to the smallest user_id, then age, country, plan, spend and the email as written (NULL last).
     Rows without an email are all kept.
     """
     cols = ["user_id", "email", "age", "country", "subscription_plan", "monthly_spend", "created_at"]
-    order = ["created_at", "user_id", "age", "country", "subscription_plan", "monthly_spend"]
+    order = ["created_at", "user_id", "age", "country", "subscription_plan", "monthly_spend", "email"]
     v = viewers.select(*cols)
     best = dedupe_keep_first(v.filter(F.col("email").isNotNull()), [F.lower("email")], order)
     return best.unionByName(v.filter(F.col("email").isNull()))

@@ -79,4 +79,4 @@ def publish(spark: SparkSession, run_dir: str, name: str, df: DataFrame,
     read back (columns in the order of ``df``)."""
     path = write_table(df, f"{run_dir}/{name}", partition_by)
     mark_committed(spark, run_dir)
-    return spark.read.parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

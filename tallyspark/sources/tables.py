@@ -7,7 +7,7 @@ and lets Parquet column pruning and filter pushdown work from the first scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tallyspark.sources.schemas import SCHEMAS
 
@@ -32,7 +32,7 @@ def read_text_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     switched on for the review export because it stops Spark splitting files.
     """
     reader = (spark.read.schema(SCHEMAS[name]).option("header", True)
-              .option("escape", '"'))
+              .option("escape", '"').option("enforceSchema", False))
     if name == "title_reviews":
         reader = reader.option("multiLine", True)
     return reader.csv(path)
@@ -41,14 +41,20 @@ def read_text_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a header CSV with inferred column types, as a data-frame loader would.
 
-    Type inference costs one extra pass over the files.  The usual missing-value
-    tokens (``NA``, ``N/A``, ``NULL``, ``NaN``, empty ...) become NULL in text columns;
-    a numeric column cannot hold them, since any such token makes it text.
+    The usual missing-value tokens (``NA``, ``N/A``, ``NULL``, ``NaN``, empty ...) become
+    NULL first; a column whose other values are all whole numbers is then a bigint, one
+    of numbers a double, and any other text.  This costs one extra pass over the files.
     """
-    from pyspark.sql.types import StringType
-
     from tallyspark.functions.text import missing_to_null
-    df = (spark.read.option("header", True).option("inferSchema", True).option("escape", '"')
-          .csv(path))
-    return df.select(*[missing_to_null(f.name).alias(f.name) if isinstance(f.dataType, StringType)
-                       else df[f.name] for f in df.schema.fields])
+    text = spark.read.option("header", True).option("escape", '"').csv(path)
+    text = text.select(*[missing_to_null(c).alias(c) for c in text.columns])
+    kinds = ("bigint", "double")
+    fits = text.agg(*[F.every(F.col(c).isNull() | F.col(c).try_cast(kind).isNotNull()).alias(f"{n} {kind}")
+                      for n, c in enumerate(text.columns) for kind in kinds],
+                    *[F.count(c).alias(f"{n} values") for n, c in enumerate(text.columns)]).first()
+
+    def typed(n: int, c: str):
+        kind = next((k for k in kinds if fits[f"{n} values"] and fits[f"{n} {k}"]), "string")
+        return F.col(c).cast(kind).alias(c)
+
+    return text.select(*[typed(n, c) for n, c in enumerate(text.columns)])

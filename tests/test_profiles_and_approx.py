@@ -88,16 +88,13 @@ def test_approx_medians(spark):
         assert _rank_ok(vals, med, len(vals) / 2, 0.001 * len(vals))
 
 
-def test_distinct_viewers_sketch_path(spark):
-    """Force every title onto the sketch path and check the bounds still hold."""
+def test_distinct_viewers(spark):
     d = data_dir("sf0.01")
     from tallyspark.sources.tables import read_table
     s = read_table(spark, d, "watch_sessions")
-    got = {r.movie_id: r.approx_viewers for r in va.approx_distinct_viewers_per_title(s, heavy_sessions=1).collect()}
-    exact = {r.movie_id: r.approx_viewers for r in va.approx_distinct_viewers_per_title(s).collect()}
-    assert got.keys() == exact.keys()
-    for k, v in exact.items():
-        if v <= 100:
-            assert got[k] == v
-        else:
-            assert abs(got[k] - v) <= 0.05 * v
+    got = {r.movie_id: r.approx_viewers for r in va.approx_distinct_viewers_per_title(s).collect()}
+    viewers = {}
+    for title, viewer in s.select("movie_id", "user_id").collect():
+        viewers.setdefault(title.strip(), set()).add(viewer.strip())
+    assert got == {title: len(v) for title, v in viewers.items()}
+    assert got["M000000000"] > 100

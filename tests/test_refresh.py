@@ -49,7 +49,10 @@ def test_viewing_imputed_refresh_reads_back(spark, scratch):
     d = data_dir("odd")
     counts = {r.output_name: r.rows_written for r in refresh.viewing_imputed_refresh_job(spark, d, scratch).collect()}
     run = latest_committed_run(spark, f"{scratch}/viewing_imputed_refresh")
-    assert counts["watch_time_histogram"] == 30
+    assert set(counts) == {
+        "clean_viewers_imputed", "clean_titles_imputed", "clean_sessions_imputed", "clean_reviews_imputed",
+        "watch_analysis", "watch_time_by_plan_imputed", "avg_watch_time_by_genre_imputed",
+        "avg_rating_by_device_imputed", "top_countries_imputed"}
     _same(spark.read.parquet(f"{run}/watch_analysis"), vi.watch_analysis_job(spark, d))
     _same(spark.read.parquet(f"{run}/top_countries_imputed"), vi.top_countries_imputed_job(spark, d))
 
