@@ -254,7 +254,8 @@ def daily_branch_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def menu_item_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RestaurantTables(spark, data_dir)
     # Settling never cancels an order, so the orders as they are say which are live.
-    return menu_item_performance(t.current_lines(), t.dine_orders, t.menu_items, t.branches)
+    orders = t.dine_orders.select("order_id", "branch_id", "status").distinct()
+    return menu_item_performance(t.current_lines(), orders, t.menu_items, t.branches)
 
 
 def hourly_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
