@@ -182,7 +182,7 @@ def restaurant_refresh(spark: SparkSession, tables: ro.RestaurantTables, out_roo
     run.write("repeat_customers", rr.repeat_customers(tables.qr_sessions, settled))
     run.write("session_conversion", rr.session_conversion(tables.branches, tables.dining_tables,
                                                           tables.qr_sessions, tables.dine_orders))
-    run.write("audit_log", ro.build_audit_log(settled, tables.payments))
+    run.write("audit_log", ro.build_audit_log(settled, tables.dine_orders, tables.payments))
     mark_committed(spark, run.dir)
     return ro.refreshed_orders(settled), run.dir
 

@@ -24,7 +24,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DecimalType
 
-from tallyspark.session import new_run_id
+from tallyspark.session import job_folder, new_run_id
+from tallyspark.sources.sinks import latest_committed_run, publish, write_table
 from tallyspark.sources.tables import read_table
 
 AS_OF = dt.datetime(2026, 1, 1)
@@ -74,28 +75,51 @@ def order_branches(orders: DataFrame) -> DataFrame:
     return distinct_orders(orders).select("order_id", "branch_id")
 
 
+def line_states(changes: DataFrame) -> DataFrame:
+    """What ``changes`` tell about each line: its first and its latest row, and the
+    latest known price and tax rate, each with its ``change_seq``.
+
+    States of the same lines merge (:func:`merge_line_states`), so a kept table takes in
+    new changes in any order without the rows it was made from.
+    """
+    seq = F.col("change_seq")
+    return changes.groupBy("order_item_id").agg(
+        F.min(F.struct(seq, "order_id", "menu_item_id")).alias("first"),
+        F.max(F.struct(seq, "order_id", "menu_item_id", "quantity", "item_status", "op")).alias("last"),
+        F.max(F.when(F.col("unit_price").isNotNull(), F.struct(seq, "unit_price"))).alias("price"),
+        F.max(F.when(F.col("tax_rate").isNotNull(), F.struct(seq, "tax_rate"))).alias("rate"))
+
+
+def merge_line_states(kept: DataFrame, new: DataFrame) -> DataFrame:
+    """Upsert ``new`` line states into ``kept`` ones.  Repeated and late changes do no
+    harm, and a deleted line stays known, so that a later change can revive it."""
+    return kept.unionByName(new).groupBy("order_item_id").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"),
+        F.max("price").alias("price"), F.max("rate").alias("rate"))
+
+
 def current_order_lines(order_lines: DataFrame, orders: DataFrame, menu_items: DataFrame,
                         branches: DataFrame) -> DataFrame:
-    """The current state of every order line that is not deleted.
+    """The current state of every order line that is not deleted."""
+    return price_line_states(line_states(order_lines), orders, menu_items, branches)
+
+
+def price_line_states(states: DataFrame, orders: DataFrame, menu_items: DataFrame,
+                      branches: DataFrame) -> DataFrame:
+    """Price the lines that are not deleted.
 
     Price: the latest non-NULL unit_price, else the first row's menu item base price,
     else 0.  Rate: the latest non-NULL tax_rate, else the tax rate of the branch of the
     first row's order, else 0.  Everything else comes from the latest row.
     """
-    seq = F.col("change_seq")
-    per_line = order_lines.groupBy("order_item_id").agg(
-        F.max_by(F.struct("order_id", "menu_item_id", "quantity", "item_status", "op"), seq).alias("last"),
-        F.min_by(F.struct(F.col("order_id").alias("first_order"),
-                          F.col("menu_item_id").alias("first_item")), seq).alias("first"),
-        F.max_by("unit_price", F.when(F.col("unit_price").isNotNull(), seq)).alias("price"),
-        F.max_by("tax_rate", F.when(F.col("tax_rate").isNotNull(), seq)).alias("rate"),
-        F.max(seq).alias("last_change_seq"),
-    ).filter(F.col("last.op") != F.lit("DELETE"))
     menu = menu_items.select(F.col("item_id").alias("first_item"), F.col("base_price"))
     rates = (order_branches(orders)
              .join(branches.select("branch_id", F.col("tax_rate").alias("branch_rate")), "branch_id")
              .select(F.col("order_id").alias("first_order"), "branch_rate"))
-    lines = (per_line.select("order_item_id", "last", "first.*", "price", "rate", "last_change_seq")
+    lines = (states.filter(F.col("last.op") != F.lit("DELETE"))
+             .select("order_item_id", "last", F.col("first.order_id").alias("first_order"),
+                     F.col("first.menu_item_id").alias("first_item"), F.col("price.unit_price").alias("price"),
+                     F.col("rate.tax_rate").alias("rate"), F.col("last.change_seq").alias("last_change_seq"))
              .join(menu, "first_item", "left")
              .join(rates, "first_order", "left"))
     unit_price = F.coalesce("price", "base_price", _zero()).cast(MONEY)
@@ -276,14 +300,32 @@ def refreshed_orders(settled: DataFrame) -> DataFrame:
                           "service_charge_amount", "total_amount", "version_no", "completed_at")
 
 
-def billable_orders(orders_with_totals: DataFrame) -> DataFrame:
+def billable_orders(orders_with_totals: DataFrame, *more: str) -> DataFrame:
     """Served or completed orders with a positive total, with the amount due and the
-    settlement time: completed, else served, else placed + 45 minutes."""
+    settlement time: completed, else served, else placed + 45 minutes; and the columns
+    ``more``."""
     o = orders_with_totals.filter(F.col("status").isin("SERVED", "COMPLETED") & (F.col("total_amount") > 0))
     settle_at = F.coalesce("completed_at", "served_at",
                            F.timestamp_add("MINUTE", F.lit(45), F.col("placed_at")))
     return o.select("order_id", "status", F.col("total_amount").alias("amount_due"),
-                    settle_at.alias("settle_at"))
+                    settle_at.alias("settle_at"), *more)
+
+
+def open_balances(orders_with_totals: DataFrame, payments: DataFrame) -> DataFrame:
+    """Billable orders whose money kept after refunds differs from the amount due.
+
+    Kept money is the captured amount of captured and partly refunded payments, without
+    tips."""
+    kept = (distinct_payments(payments.filter(F.col("status").isin("CAPTURED", "PARTIALLY_REFUNDED")))
+            .groupBy("order_id").agg(F.sum("captured_amount").alias("_kept")))
+    money = DecimalType(12, 2)
+    return (billable_orders(orders_with_totals, "branch_id").join(kept, "order_id", "left")
+            .withColumn("kept_amount", F.coalesce("_kept", _zero()).cast(money))
+            .withColumn("balance", (F.col("amount_due") - F.col("kept_amount")).cast(money))
+            .filter("balance != 0")
+            .select("order_id", "branch_id", "amount_due", "kept_amount", "balance",
+                    F.when(F.col("kept_amount") == 0, "UNPAID").when(F.col("balance") > 0, "UNDERPAID")
+                    .otherwise("OVERPAID").alias("state")))
 
 
 # Refund reasons by payment status.
@@ -328,65 +370,88 @@ def reference_keys(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return o.unionByName(p)
 
 
-def build_audit_log(settled: DataFrame, payments: DataFrame) -> DataFrame:
+def build_audit_log(settled: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
     """One ORDER_PLACED event per order and one PAYMENT_<status> event per payment of
     an existing order, with the order's staff member as actor and a JSON payload that
     keeps NULL members."""
     opts = {"ignoreNullFields": "false"}
-    orders = settled.select(
+    placed = settled.select(
         F.lit("ORDER").alias("entity_type"), F.col("order_id").alias("entity_id"),
         F.lit("ORDER_PLACED").alias("event_type"), F.col("assigned_staff_id").alias("actor_staff_id"),
         F.to_json(F.struct("order_number", "table_id", "status", "total_amount"), opts).alias("payload"),
         F.col("placed_at").alias("created_at"))
-    staff = settled.select("order_id", F.col("assigned_staff_id").alias("_actor"))
+    staff = orders.select("order_id", F.col("assigned_staff_id").alias("_actor")).distinct()
     pays = distinct_payments(payments).join(staff, "order_id").select(
         F.lit("PAYMENT").alias("entity_type"), F.col("payment_id").alias("entity_id"),
         F.concat(F.lit("PAYMENT_"), F.col("status")).alias("event_type"),
         F.col("_actor").alias("actor_staff_id"),
         F.to_json(F.struct("order_id", "method", "status", "amount", "captured_amount"), opts).alias("payload"),
         F.coalesce("paid_at", "created_at").alias("created_at"))
-    return orders.unionByName(pays)
+    return placed.unionByName(pays)
 
 
 # ---------------------------------------------------------------------------
 # Jobs over a folder of raw tables.
 
-CURRENT_LINE_COLUMNS = ["order_item_id", "order_id", "menu_item_id", "quantity", "item_status", "unit_price",
-                        "tax_rate", "line_subtotal", "line_tax", "line_total", "last_change_seq"]
-
-
-def upsert_current_lines(existing: DataFrame | None, order_lines: DataFrame, orders: DataFrame,
-                         menu_items: DataFrame, branches: DataFrame) -> DataFrame:
-    """Merge a change export into a current-lines table keyed by order_item_id.
-
-    Lines the export touches are replaced by their replayed state, or removed when
-    their latest change is a DELETE; lines it does not touch are kept as they were.
-    """
-    fresh = current_order_lines(order_lines, orders, menu_items, branches)
-    if existing is None:
-        return fresh
-    touched = order_lines.select("order_item_id").distinct()
-    kept = existing.select(*CURRENT_LINE_COLUMNS).join(touched, "order_item_id", "left_anti")
-    return kept.unionByName(fresh)
-
-
 def current_order_lines_job(spark: SparkSession, data_dir: str, table_dir: str | None = None,
                             out_root: str | None = None) -> DataFrame:
-    """Upsert the change export of ``data_dir`` into the current-lines table kept in
-    ``table_dir`` (a new, empty table when none is given) and return the new version.
+    """Upsert the change export of ``data_dir`` into the lines table kept in
+    ``table_dir`` (a new one when none is given) and return the current lines.
 
-    Each version is a new committed run folder under the table folder; the previous
-    version is read, never rewritten.
+    An export may hold only new changes, or repeat old ones.  Each version is a new
+    committed run folder under the table folder, with the line states and the priced
+    lines; the previous version is read, never rewritten.
     """
-    from tallyspark.session import job_folder
-    from tallyspark.sources.sinks import latest_committed_run, publish
     t = RestaurantTables(spark, data_dir)
     base = table_dir or job_folder(spark, "current_order_lines", out_root)
     previous = latest_committed_run(spark, base) if table_dir else None
-    existing = spark.read.parquet(f"{previous}/current_order_lines") if previous else None
-    merged = upsert_current_lines(existing, t.order_lines, t.dine_orders, t.menu_items, t.branches)
+    states = line_states(t.order_lines)
+    if previous:
+        states = merge_line_states(spark.read.schema(states.schema).parquet(f"{previous}/line_states"), states)
     run = f"{base}/run={new_run_id()}" if table_dir else base
-    return publish(spark, run, "current_order_lines", merged)
+    kept = spark.read.schema(states.schema).parquet(write_table(states, f"{run}/line_states"))
+    return publish(spark, run, "current_order_lines",
+                   price_line_states(kept, t.dine_orders, t.menu_items, t.branches))
+
+
+def order_revisions(entered: DataFrame, later: DataFrame, orders: DataFrame, menu_items: DataFrame,
+                    branches: DataFrame) -> DataFrame:
+    """How later line changes altered each order's sales.
+
+    ``entered`` holds the line states as first entered, ``later`` the changes since;
+    they are merged into the states, not replayed with the first rows.  One row per order
+    that a later change carries.
+    """
+    def subtotals(states: DataFrame, name: str) -> DataFrame:
+        lines = price_line_states(states, orders, menu_items, branches)
+        return line_sums(lines).select("order_id", F.col("_sub").alias(name))
+
+    def money(c) -> Column:
+        return F.coalesce(c, _zero()).cast(DecimalType(12, 2))
+
+    merged = merge_line_states(entered, line_states(later))
+    return (change_counts(later).withColumnRenamed("_changes", "later_changes")
+            .join(subtotals(entered, "before"), "order_id", "left")
+            .join(subtotals(merged, "after"), "order_id", "left")
+            .select("order_id", "later_changes", money("before").alias("entered_subtotal"),
+                    money("after").alias("current_subtotal"),
+                    (money("after") - money("before")).cast(DecimalType(12, 2)).alias("adjustment")))
+
+
+def order_revisions_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Keep a table of the lines as first entered, and merge all later changes into it."""
+    t = RestaurantTables(spark, data_dir)
+    changes = t.order_lines
+    first_rows = (changes.groupBy("order_item_id")
+                  .agg(F.min_by(F.struct("change_seq", "order_id", "menu_item_id", "quantity", "item_status", "op",
+                                         "unit_price", "tax_rate"), "change_seq").alias("row"))
+                  .select("order_item_id", "row.*"))
+    states = line_states(first_rows)
+    folder = job_folder(spark, "order_revisions", out_root)
+    entered = publish(spark, folder, "entered_lines", states)
+    later = (changes.join(entered.select("order_item_id", F.col("first.change_seq").alias("_entered")), "order_item_id")
+             .filter("change_seq > _entered").drop("_entered"))
+    return order_revisions(entered, later, t.dine_orders, t.menu_items, t.branches)
 
 
 def price_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,6 +471,11 @@ def billable_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return billable_orders(RestaurantTables(spark, data_dir).totals())
 
 
+def open_balances_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RestaurantTables(spark, data_dir)
+    return open_balances(t.totals(), t.payments)
+
+
 def derive_refunds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive_refunds(read_table(spark, data_dir, "payments"))
 
@@ -416,7 +486,7 @@ def reference_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_audit_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RestaurantTables(spark, data_dir)
-    return build_audit_log(t.settled(), t.payments)
+    return build_audit_log(t.settled(), t.dine_orders, t.payments)
 
 
 def assign_order_sequence_job(spark: SparkSession, data_dir: str) -> DataFrame:

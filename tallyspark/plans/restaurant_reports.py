@@ -1,7 +1,7 @@
 """Restaurant KPI views and the reports built on them.
 
-Every view starts from the settled orders (:func:`restaurant_orders.settle`): one row
-per order with its recomputed totals and settled status.  "Live" means not CANCELLED;
+Every view starts from the orders with their recomputed totals, settled or not: settling
+never cancels an order nor changes an amount.  "Live" means not CANCELLED;
 "collected" means CAPTURED, PARTIALLY_REFUNDED or REFUNDED.  Facts are always
 aggregated to the grain of the join key before joining (payments per order, orders
 per session, lines per order and item), so nothing is double counted and hot keys
@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import DecimalType
 
 from tallyspark.functions.exact import percent, round_money, round_ratio
-from tallyspark.plans.restaurant_orders import (AS_OF, COLLECTED, RestaurantTables,
-                                                distinct_payments, ntz, paid_per_order)
+from tallyspark.plans.restaurant_orders import (AS_OF, COLLECTED, RestaurantTables, current_order_lines,
+                                                distinct_payments, ntz, paid_per_order, with_totals)
+from tallyspark.sources.tables import read_table
 
 
 def live() -> F.Column:
@@ -27,6 +28,12 @@ def live() -> F.Column:
     return F.col("status") != F.lit("CANCELLED")
 
 
+def first_moment(as_of: dt.datetime, days: int) -> F.Column:
+    """Midnight ``days`` days before the date of ``as_of``: comparing a raw timestamp with
+    it lets the scan skip what is older."""
+    return ntz(dt.datetime.combine(as_of.date() - dt.timedelta(days=days), dt.time()))
+
+
 def _zero(scale: int = 2) -> F.Column:
     return F.lit(0).cast(DecimalType(18, scale))
 
@@ -155,7 +162,10 @@ def payment_funnel(payments: DataFrame) -> DataFrame:
             .withColumn("failure_rate_pct", percent("failed_count", "payment_attempts", 2, 7)))
 
 
-def kpi_board(daily: DataFrame, as_of: dt.datetime = AS_OF, days: int = 7) -> DataFrame:
+KPI_DAYS, RELIABILITY_DAYS = 7, 30
+
+
+def kpi_board(daily: DataFrame, as_of: dt.datetime = AS_OF, days: int = KPI_DAYS) -> DataFrame:
     """The last ``days`` days (eight calendar dates, no upper bound) of daily sales."""
     since = F.date_sub(F.to_date(ntz(as_of)), days)
     return (daily.filter(F.col("business_date") >= since)
@@ -199,7 +209,7 @@ def star_items(perf: DataFrame, min_units: int = 30, min_margin: float = 0.62) -
             .orderBy(F.col("branch_code").asc(), F.col("gross_margin").desc()))
 
 
-def payment_reliability(funnel: DataFrame, as_of: dt.datetime = AS_OF, days: int = 30) -> DataFrame:
+def payment_reliability(funnel: DataFrame, as_of: dt.datetime = AS_OF, days: int = RELIABILITY_DAYS) -> DataFrame:
     since = F.date_sub(F.to_date(ntz(as_of)), days)
     return (funnel.filter(F.col("business_date") >= since)
             .groupBy("method", "provider")
@@ -243,12 +253,31 @@ def session_conversion(branches: DataFrame, dining_tables: DataFrame, sessions:
             .orderBy(F.col("conversion_rate_pct").desc()))
 
 
+def staff_performance(staff: DataFrame, orders_with_totals: DataFrame, payments: DataFrame) -> DataFrame:
+    """Live orders, sales, tips and exact mean service time of every staff member, ranked
+    by sales within the branch that employs them."""
+    tips = paid_per_order(payments).select("order_id", "_tips")
+    micros = F.timestamp_diff("MICROSECOND", F.col("accepted_at"), F.col("served_at"))
+    per = (orders_with_totals.filter(live() & F.col("assigned_staff_id").isNotNull())
+           .join(tips, "order_id", "left").groupBy(F.col("assigned_staff_id").alias("staff_id"))
+           .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("value"), F.sum("_tips").alias("tips"),
+                F.sum(micros.cast(DecimalType(20, 0))).alias("micros"), F.count(micros).alias("timed")))
+    rank = Window.partitionBy("branch_id").orderBy(F.col("order_value").desc())
+    return (staff.join(per, "staff_id", "left")
+            .select("staff_id", "branch_id", "full_name", "role",
+                    F.coalesce("n", F.lit(0)).cast("bigint").alias("orders"),
+                    F.coalesce("value", _zero()).cast(DecimalType(18, 2)).alias("order_value"),
+                    F.coalesce("tips", _zero()).cast(DecimalType(18, 2)).alias("tips"),
+                    round_ratio(F.col("micros"), F.col("timed") * 60_000_000, 2, 0, 12).alias("avg_service_minutes"))
+            .withColumn("value_rank", F.dense_rank().over(rank).cast("int")))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of raw tables.
 
 def daily_branch_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RestaurantTables(spark, data_dir)
-    return daily_branch_sales(t.settled(), t.branches, t.payments)
+    return daily_branch_sales(t.totals(), t.branches, t.payments)
 
 
 def menu_item_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,12 +289,12 @@ def menu_item_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RestaurantTables(spark, data_dir)
-    return hourly_demand(t.qr_sessions, t.dining_tables, t.branches, t.settled())
+    return hourly_demand(t.qr_sessions, t.dining_tables, t.branches, t.totals())
 
 
 def table_turnover_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RestaurantTables(spark, data_dir)
-    return table_turnover(t.dining_tables, t.branches, t.qr_sessions, t.settled())
+    return table_turnover(t.dining_tables, t.branches, t.qr_sessions, t.totals())
 
 
 def payment_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,7 +302,17 @@ def payment_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_board_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpi_board(daily_branch_sales_job(spark, data_dir))
+    """Totals only the orders of the reported days, from the changes of their lines."""
+    t = RestaurantTables(spark, data_dir)
+    orders = t.dine_orders.filter(F.col("placed_at") >= first_moment(AS_OF, KPI_DAYS))
+    ids = orders.select("order_id").distinct()
+    items = t.order_lines.join(ids, "order_id", "left_semi").select("order_item_id").distinct()
+    # A line may have come from an older order, whose branch then gives its tax rate.
+    changes = t.order_lines.join(items, "order_item_id", "left_semi")
+    lines = current_order_lines(changes, t.dine_orders, t.menu_items, t.branches)
+    payments = t.payments.join(ids, "order_id", "left_semi")
+    totals = with_totals(orders, lines, changes, t.branches)
+    return kpi_board(daily_branch_sales(totals, t.branches, payments))
 
 
 def peak_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,7 +328,9 @@ def star_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_reliability_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payment_reliability(payment_funnel_job(spark, data_dir))
+    payments = RestaurantTables(spark, data_dir).payments
+    recent = payments.filter(F.col("created_at") >= first_moment(AS_OF, RELIABILITY_DAYS))
+    return payment_reliability(payment_funnel(recent))
 
 
 def table_productivity_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,9 +339,14 @@ def table_productivity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RestaurantTables(spark, data_dir)
-    return repeat_customers(t.qr_sessions, t.settled())
+    return repeat_customers(t.qr_sessions, t.totals())
 
 
 def session_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RestaurantTables(spark, data_dir)
     return session_conversion(t.branches, t.dining_tables, t.qr_sessions, t.dine_orders)
+
+
+def staff_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RestaurantTables(spark, data_dir)
+    return staff_performance(read_table(spark, data_dir, "staff"), t.totals(), t.payments)

@@ -120,24 +120,46 @@ def _ratio(profit: F.Column, sales: F.Column) -> F.Column:
 def employee_profit_ratio(lines: DataFrame) -> DataFrame:
     """Profitability ratio for every (known employee, known category) pair.
 
-    The pair grid is by definition |employees| x |categories| rows; it is expanded
-    from the two distinct-value sets (small dimension domains, NULLs excluded by
-    ``collect_set``) and left-joined to the per-pair aggregate, so pairs with no
-    lines get NULL.
+    Every employee gets the list of categories (a small, fixed assortment), and the pairs
+    are left-joined to their sums, so pairs with no lines get NULL.
     """
     d = distinct_lines(lines)
     sums = (d.filter(F.col("id_employee").isNotNull() & F.col("category").isNotNull())
             .groupBy("id_employee", "category")
             .agg(F.sum("profit").alias("p"), F.sum("sales").alias("s")))
-    sets = d.agg(F.collect_set("id_employee").alias("employees"),
-                 F.collect_set("category").alias("categories"))
-    grid = (sets.select(F.explode("employees").alias("id_employee"), "categories")
+    categories = lines.agg(F.collect_set("category")).scalar()
+    grid = (lines.select("id_employee").filter("id_employee is not null").distinct()
+            .withColumn("categories", categories)
             .select("id_employee", F.explode("categories").alias("category")))
     return (grid.join(sums, ["id_employee", "category"], "left")
             .select("id_employee", "category",
                     _ratio(F.col("p"), F.col("s")).alias("profitability_ratio")))
 
 
+def segment_category_pairs(lines: DataFrame) -> DataFrame:
+    """Pairs of categories bought by the same customers of a segment, with their lift.
+
+    Customers who bought the same categories are counted together before the pairs are
+    formed, so the work grows with the different baskets, not with the customers.
+    """
+    baskets = (lines.filter("segment is not null and customer_id is not null")
+               .groupBy("segment", "customer_id").agg(F.array_sort(F.collect_set("category")).alias("categories"))
+               .groupBy("segment", "categories").agg(F.count(F.lit(1)).alias("n")))
+    everyone = baskets.groupBy("segment").agg(F.sum("n").alias("customers"))
+    buyers = (baskets.select("segment", F.explode("categories").alias("category"), "n")
+              .groupBy("segment", "category").agg(F.sum("n").alias("n")))
+    pairs = (baskets.select("segment", "categories", F.posexplode("categories").alias("i", "category_a"), "n")
+             .select("segment", "category_a", "n",
+                     F.explode(F.slice("categories", F.col("i") + 2, F.size("categories"))).alias("category_b"))
+             .groupBy("segment", "category_a", "category_b").agg(F.sum("n").alias("customers_both")))
+    return (pairs.join(buyers.toDF("segment", "category_a", "customers_a"), ["segment", "category_a"])
+            .join(buyers.toDF("segment", "category_b", "customers_b"), ["segment", "category_b"])
+            .join(everyone, "segment")
+            .select("segment", "category_a", "category_b", "customers_both", "customers_a", "customers_b",
+                    round_ratio(F.col("customers_both") * F.col("customers"),
+                                F.col("customers_a") * F.col("customers_b"), 4, 0, 18).alias("lift")))
+
+
 def employee_category_report(lines: DataFrame) -> DataFrame:
     """Sales, profit and ratio per employee and category; NULL ratio for a NULL key."""
     per = (distinct_lines(lines).groupBy("id_employee", "category")
@@ -216,6 +238,10 @@ def employee_profit_ratio_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return employee_profit_ratio(_lines(spark, data_dir))
 
 
+def segment_category_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segment_category_pairs(read_table(spark, data_dir, "store_lines"))
+
+
 def employee_category_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return employee_category_report(_lines(spark, data_dir))
 

@@ -11,9 +11,11 @@ because a repeated dimension row multiplies both.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tallyspark.functions.exact import round_money, round_ratio
+from tallyspark.functions.exact import percent, round_money, round_ratio
 from tallyspark.operators.dedupe import dedupe_keep_first
 from tallyspark.plans import viewing_strict as vs
 from tallyspark.plans.sqltext import ratio_sql
@@ -127,6 +129,58 @@ def dedupe_viewers_by_email(viewers: DataFrame) -> DataFrame:
     return best.unionByName(v.filter(F.col("email").isNull()))
 
 
+def engagement_by_period(sessions: DataFrame, viewers: DataFrame, from_date: dt.date = dt.date(2025, 1, 1),
+                         to_date: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    """Sessions, viewers and watch minutes between two dates by month, plan and device,
+    with every subtotal (NULL in a key column means all its values).
+
+    Sessions are reduced to one row per viewer, month and device before the subtotals
+    multiply them.  Identical sessions count once; a viewer whose rows disagree has the
+    first plan in code point order, one without a row 'Unknown'.
+    """
+    keys = ["month", "subscription_plan", "device_type"]
+    per_viewer = (sessions.filter(F.col("watch_date").between(F.lit(from_date), F.lit(to_date))).distinct()
+                  .groupBy("user_id", F.trunc("watch_date", "month").alias("month"), "device_type")
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("watch_duration_minutes").alias("minutes")))
+    plans = viewers.groupBy("user_id").agg(F.min("subscription_plan").alias("plan"))
+    rows = per_viewer.join(plans, "user_id", "left").select(
+        "user_id", "month", F.coalesce("plan", F.lit("Unknown")).alias("subscription_plan"), "device_type",
+        "n", "minutes")
+    # A row that counts nothing keeps the grand total when there are no sessions.
+    nothing = sessions.sparkSession.range(1).select(
+        *[F.lit(None).cast(rows.schema[c].dataType).alias(c) if c != "n" else F.lit(0).cast("bigint").alias(c)
+          for c in rows.columns])
+    return (rows.unionByName(nothing).cube(*keys)
+            .agg(F.sum("n").alias("sessions"), F.countDistinct("user_id").alias("viewers"),
+                 round_money(F.coalesce(F.sum("minutes"), F.lit(0)), 1).alias("watch_minutes"),
+                 F.grouping_id().alias("_level"))
+            .filter((F.col("sessions") > 0) | (F.col("_level") == 2 ** len(keys) - 1)).drop("_level"))
+
+
+def viewer_retention_cohorts(sessions: DataFrame) -> DataFrame:
+    """Share of each month's new viewers who watch again in every later month, up to the
+    latest month with sessions."""
+    months = (sessions.filter("watch_date is not null and user_id is not null")
+              .select("user_id", F.trunc("watch_date", "month").alias("month")).distinct())
+    # A viewer has at most one entry a month here.
+    per_viewer = months.groupBy("user_id").agg(F.min("month").alias("cohort_month"),
+                                               F.collect_list("month").alias("months"))
+    active = (per_viewer.select("cohort_month", F.explode("months").alias("month"))
+              .groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active")))
+    # From here on there is one row per pair of months.  Everyone is active in month 0.
+    sizes = active.filter("month = cohort_month").select("cohort_month", F.col("active").alias("cohort_size"))
+    latest = active.agg(F.max("month").alias("latest")).scalar()
+    number = F.months_between("month", "cohort_month").cast("int").alias("month_number")
+    grid = (sizes.withColumn("latest", latest)
+            .select("cohort_month", "cohort_size",
+                    F.explode(F.sequence(F.lit(0), F.months_between("latest", "cohort_month").cast("int")))
+                    .alias("month_number")))
+    return (grid.join(active.select("cohort_month", number, "active"), ["cohort_month", "month_number"], "left")
+            .select("cohort_month", "month_number", "cohort_size",
+                    F.coalesce("active", F.lit(0)).cast("bigint").alias("active_viewers"),
+                    percent(F.coalesce("active", F.lit(0)), "cohort_size", 2, 5, 0).alias("retention_pct")))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of raw tables.
 
@@ -134,6 +188,14 @@ def watch_time_by_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return watch_time_by_plan(_sessions(spark, data_dir), _viewers(spark, data_dir))
 
 
+def engagement_by_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement_by_period(_sessions(spark, data_dir), _viewers(spark, data_dir))
+
+
+def viewer_retention_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return viewer_retention_cohorts(_sessions(spark, data_dir))
+
+
 def avg_watch_time_by_genre_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return avg_watch_time_by_genre(_sessions(spark, data_dir), _titles(spark, data_dir))
 

@@ -97,6 +97,10 @@ PAYMENTS = _typed(
     ("idempotency_key", S), ("failure_reason", S), ("paid_at", TS),
     ("created_at", TS), ("updated_at", TS))
 
+STAFF = _typed(
+    ("staff_id", L), ("branch_id", L), ("full_name", S), ("role", S), ("email", S), ("phone", S),
+    ("hired_at", TS), ("is_active", B), ("created_at", TS), ("updated_at", TS))
+
 SCHEMAS: dict[str, StructType] = {
     "viewers": VIEWERS,
     "titles": TITLES,
@@ -110,6 +114,7 @@ SCHEMAS: dict[str, StructType] = {
     "dine_orders": DINE_ORDERS,
     "order_lines": ORDER_LINES,
     "payments": PAYMENTS,
+    "staff": STAFF,
 }
 
 VIEWING_TABLES = ("viewers", "titles", "watch_sessions", "title_reviews")

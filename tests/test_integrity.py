@@ -114,7 +114,7 @@ def test_apply_defaults_fills_only_omitted(spark):
 def test_audit_log_payloads(spark):
     d = data_dir("odd")
     t = ro.RestaurantTables(spark, d)
-    log = ro.build_audit_log(t.settled(), t.payments)
+    log = ro.build_audit_log(t.settled(), t.dine_orders, t.payments)
     rows = log.collect()
     orders = {r.order_id: r for r in t.settled().collect()}
     pays = {r.payment_id: r for r in t.payments.collect()}

@@ -180,22 +180,79 @@ def test_apply_item_changes_in_two_batches_equals_full_totals(spark):
         assert row == full[oid]
 
 
-def test_current_lines_upsert_across_exports(spark, scratch):
-    from pyspark.sql import functions as F
-    from tallyspark.sources.sinks import latest_committed_run
+def _rows(df):
+    return sorted(map(tuple, df.collect()))
+
+
+def test_kept_lines_take_in_changes_in_any_order(spark):
+    """Made-up changes of four lines: only new ones, a late one, repeated ones, and one
+    that arrives after a DELETE; each way ends where a full replay does."""
+    menu = _frame(spark, "menu_items", [dict(item_id=1, base_price=Decimal("6.75")), dict(item_id=2, base_price=Decimal("9.00"))])
+    branches = _frame(spark, "branches", [dict(branch_id=1, tax_rate=Decimal("0.1000"))])
+    orders = _frame(spark, "dine_orders", [dict(order_id=1, branch_id=1)])
+
+    def change(seq, line, op="UPDATE", price=None, quantity=1, item=1):
+        return dict(change_seq=seq, order_item_id=line, order_id=1, menu_item_id=item, op=op, quantity=quantity,
+                    unit_price=price and Decimal(price), item_status="SERVED")
+
+    rows = [change(1, 1, "INSERT", "5.00"), change(2, 2, "INSERT"), change(3, 2, price="4.00"), change(4, 3, "INSERT"),
+            change(5, 2, quantity=3), change(6, 3, "DELETE"), change(7, 1, quantity=2), change(8, 3, quantity=4),
+            change(9, 4, "INSERT"), change(10, 4, item=2)]
+    full = ro.current_order_lines(_frame(spark, "order_lines", rows), orders, menu, branches)
+    by_line = {r.order_item_id: (r.unit_price, r.quantity, r.last_change_seq) for r in full.collect()}
+    assert by_line == {1: (Decimal("5.00"), 2, 7), 2: (Decimal("4.00"), 3, 5), 3: (Decimal("6.75"), 4, 8),
+                       4: (Decimal("6.75"), 1, 10)}
+    for first, second in [((1, 2, 3, 4, 5, 6), (7, 8, 9, 10)), ((1, 2, 4, 5, 7), (3, 6, 8, 9, 10)),
+                          ((1, 2, 3, 4, 5, 6, 7), range(1, 11)), ((8, 10), (1, 2, 3, 4, 5, 6, 7, 9))]:
+        kept, new = (ro.line_states(_frame(spark, "order_lines", [r for r in rows if r["change_seq"] in part]))
+                     for part in (first, second))
+        merged = ro.price_line_states(ro.merge_line_states(kept, new), orders, menu, branches)
+        assert _rows(merged) == _rows(full)
+
+
+def test_current_lines_table_is_upserted_again(spark, scratch):
     d = data_dir("odd")
+    first = _rows(ro.current_order_lines_job(spark, d, table_dir=f"{scratch}/lines"))
+    assert _rows(ro.current_order_lines_job(spark, d, table_dir=f"{scratch}/lines")) == first
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_order_revisions_match_replay(spark, folder):
+    d = data_dir(folder)
     t = ro.RestaurantTables(spark, d)
-    first = t.order_lines.filter(F.col("change_seq") <= 2000)
-    cur1 = ro.upsert_current_lines(None, first, t.dine_orders, t.menu_items, t.branches)
-    # The second export repeats the history of the lines it touches, as a change
-    # export of those lines would, plus the later changes.
-    later_items = t.order_lines.filter(F.col("change_seq") > 2000).select("order_item_id").distinct()
-    second = t.order_lines.join(later_items, "order_item_id", "left_semi")
-    cur2 = ro.upsert_current_lines(cur1, second, t.dine_orders, t.menu_items, t.branches)
-    full = ro.current_order_lines(t.order_lines, t.dine_orders, t.menu_items, t.branches)
-    assert sorted(tuple(r) for r in cur2.collect()) == sorted(tuple(r) for r in full.collect())
-    table = f"{scratch}/current_lines"
-    ro.current_order_lines_job(spark, d, table_dir=table).count()
-    again = ro.current_order_lines_job(spark, d, table_dir=table)
-    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in full.collect())
-    assert latest_committed_run(spark, table) is not None
+    rows = {r.change_seq: r for r in t.order_lines.collect()}
+    entered = {}
+    for seq in sorted(rows):
+        entered.setdefault(rows[seq].order_item_id, seq)
+    first = set(entered.values())
+    later = {}
+    for seq in rows.keys() - first:
+        later[rows[seq].order_id] = later.get(rows[seq].order_id, 0) + 1
+
+    def subtotals(changes):
+        sums = {}
+        lines = ro.current_order_lines(changes, t.dine_orders, t.menu_items, t.branches)
+        for r in lines.collect():
+            if r.item_status != "VOIDED":
+                sums[r.order_id] = sums.get(r.order_id, Decimal(0)) + r.line_subtotal
+        return sums
+
+    before = subtotals(spark.createDataFrame([rows[s] for s in first], t.order_lines.schema))
+    after = subtotals(t.order_lines)
+    expected = [(o, n, before.get(o, Decimal(0)), after.get(o, Decimal(0)), after.get(o, Decimal(0)) - before.get(o, Decimal(0)))
+                for o, n in later.items()]
+    assert _rows(ro.order_revisions_job(spark, d)) == sorted(expected)
+
+
+def test_open_balances(spark):
+    """Made-up orders: unpaid, exact, overpaid, refunded and not yet served."""
+    orders = spark.createDataFrame(
+        [(i, 1, "PLACED" if i == 5 else "SERVED", Decimal("10.00"), None, None, None) for i in range(1, 6)],
+        "order_id long, branch_id long, status string, total_amount decimal(10,2), completed_at timestamp_ntz, "
+        "served_at timestamp_ntz, placed_at timestamp_ntz")
+    paid = [(1, 2, "CAPTURED", "10.00"), (1, 2, "CAPTURED", "10.00"), (2, 3, "CAPTURED", "12.00"),
+            (3, 4, "REFUNDED", "10.00"), (4, 4, "PARTIALLY_REFUNDED", "4.00")]
+    payments = _frame(spark, "payments", [dict(payment_id=p, order_id=o, status=s, captured_amount=Decimal(a),
+                                              tip_amount=Decimal("1.00")) for p, o, s, a in paid])
+    got = {r.order_id: (r.balance, r.state) for r in ro.open_balances(orders, payments).collect()}
+    assert got == {1: (Decimal("10.00"), "UNPAID"), 3: (Decimal("-2.00"), "OVERPAID"), 4: (Decimal("6.00"), "UNDERPAID")}

@@ -84,3 +84,21 @@ def test_repeat_customer_counts_orders(spark):
                                     "session_id bigint, status string, total_amount decimal(10,2)")
     r = rr.repeat_customers(sessions, settled).collect()
     assert len(r) == 1 and r[0].visit_count == 3 and r[0].lifetime_value == Decimal("30.00")
+
+
+def test_staff_performance(spark):
+    """Made-up staff: ranks tie without a gap, and service time keeps its fractions."""
+    t0 = dt.datetime(2025, 5, 1, 12, 0)
+    staff = _frame(spark, "staff", [dict(staff_id=i, branch_id=1, full_name=f"S{i}", role="SERVER") for i in (1, 2, 3)])
+    served = [(1, 1, "SERVED", "10.00", 90), (2, 1, "SERVED", "5.00", 61), (3, 2, "PLACED", "15.00", None),
+              (4, 3, "CANCELLED", "99.00", 60)]
+    orders = spark.createDataFrame(
+        [(o, s, st, Decimal(v), t0, None if sec is None else t0 + dt.timedelta(seconds=sec)) for o, s, st, v, sec in served],
+        "order_id long, assigned_staff_id long, status string, total_amount decimal(10,2), "
+        "accepted_at timestamp_ntz, served_at timestamp_ntz")
+    pays = _frame(spark, "payments", [dict(payment_id=1, order_id=1, status="REFUNDED", tip_amount=Decimal("2.00")),
+                                      dict(payment_id=2, order_id=1, status="FAILED", tip_amount=Decimal("3.00"))])
+    got = {r.staff_id: tuple(r)[4:] for r in rr.staff_performance(staff, orders, pays).collect()}
+    assert got == {1: (2, Decimal("15.00"), Decimal("2.00"), Decimal("1.26"), 1),
+                   2: (1, Decimal("15.00"), Decimal("0.00"), None, 1),
+                   3: (0, Decimal("0.00"), Decimal("0.00"), None, 2)}

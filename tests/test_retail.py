@@ -82,3 +82,12 @@ def test_profit_share_and_ratio_rules(spark):
     assert ratio[(3, "C")] == Decimal("0.48")
     assert ratio[(2, "A")] == Decimal("0.00")
     assert ratio[(3, "A")] is None
+
+
+def test_segment_category_pairs(spark):
+    """Made-up baskets: two customers share A and B, one has B only, one no category."""
+    bought = [("c1", "A"), ("c1", "B"), ("c1", "A"), ("c2", "B"), ("c2", "A"), ("c3", "B"), ("c4", None)]
+    rows = [(i, f"o{i}", None, None, c, "s", "p", k, 1, Decimal(1), Decimal(0), Decimal(1))
+            for i, (c, k) in enumerate(bought)]
+    got = [tuple(r) for r in retail.segment_category_pairs(_lines(spark, rows)).collect()]
+    assert got == [("s", "A", "B", 2, 2, 3, Decimal("1.3333"))]
