@@ -79,9 +79,38 @@ class Lattice:
         return sums
 
 
-def distinct_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-cased bytes, begins and ends of the distinct words, then for every word in
-    the column its number among them and its row."""
+class WordScores:
+    """Log-probability of words in each language.  Most words of a text have been seen
+    before, so the latest are remembered, up to ``ROOM`` of them."""
+
+    ROOM = 1 << 18
+
+    def __init__(self, vocabulary: np.ndarray, weights: list[np.ndarray]):
+        self.vocabulary, self.weights = vocabulary, weights
+        self.hashes, self.logs = np.zeros(0, np.uint64), np.zeros((0, len(weights)))
+
+    def __call__(self, raw: np.ndarray, hashes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """One row for each of the distinct words, given with their sorted hashes."""
+        place = np.searchsorted(self.hashes, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = place < len(self.hashes)
+        new[inside] = self.hashes[place[inside]] != hashes[inside]
+        logs = np.empty((len(hashes), len(self.weights)))
+        logs[~new] = self.logs[place[~new]]
+        if new.any():
+            lattice = Lattice(self.vocabulary, raw, begins[new], ends[new])
+            logs[new] = np.log([lattice.forward(w)[lattice.sinks] for w in self.weights]).T
+            if len(self.hashes) + new.sum() > self.ROOM:
+                self.hashes, self.logs = hashes, logs
+            else:
+                self.hashes = np.insert(self.hashes, place[new], hashes[new])
+                self.logs = np.insert(self.logs, place[new], logs[new], axis=0)
+        return logs
+
+
+def distinct_words(column: pa.Array) -> tuple[np.ndarray, ...]:
+    """Lower-cased bytes, sorted hashes, begins and ends of the distinct words, then for
+    every word in the column its number among them and its row."""
     raw, rows = W.text_bytes(column)
     raw = W.lower_ascii(raw)
     begins, ends = W.word_spans(raw, rows)
@@ -90,13 +119,13 @@ def distinct_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
         place = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
         begins = np.repeat(begins, parts) + place * LONGEST_WORD
         ends = np.minimum(begins + LONGEST_WORD, np.repeat(ends, parts))
-    _, one, number = np.unique(W.span_hashes(raw, begins, ends), return_index=True, return_inverse=True)
-    return raw, begins[one], ends[one], number, np.searchsorted(rows, begins, side="right") - 1
+    hashes, one, number = np.unique(W.span_hashes(raw, begins, ends), return_index=True, return_inverse=True)
+    return raw, hashes, begins[one], ends[one], number, np.searchsorted(rows, begins, side="right") - 1
 
 
 def fit_pieces(vocabulary: np.ndarray, texts: pa.Array, rounds: int = 4) -> np.ndarray:
     """Piece probabilities that make ``texts`` likely, by expectation maximisation."""
-    raw, begins, ends, number, _ = distinct_words(texts)
+    raw, _, begins, ends, number, _ = distinct_words(texts)
     lattice = Lattice(vocabulary, raw, begins, ends)
     times = np.bincount(number, minlength=len(begins)).astype(float)
     of_arc = np.searchsorted(lattice.sources, lattice.begin, side="right") - 1
@@ -143,14 +172,11 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, vocabulary_file: st
         (vocabulary, [fit_pieces(vocabulary, pa.array(texts[lang])) for lang in langs]))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, weights = model.value
+        word_scores = WordScores(*model.value)
         for batch in W.chunks(batches, "text", 1 << 19):
-            raw, begins, ends, number, row = distinct_words(batch.column("text"))
-            logs = np.zeros((len(weights), batch.num_rows))
-            if len(begins):
-                lattice = Lattice(vocabulary, raw, begins, ends)
-                for k, w in enumerate(weights):
-                    logs[k] = np.bincount(row, np.log(lattice.forward(w)[lattice.sinks])[number], batch.num_rows)
+            raw, hashes, begins, ends, number, row = distinct_words(batch.column("text"))
+            scores = word_scores(raw, hashes, begins, ends)
+            logs = np.array([np.bincount(row, of_lang[number], batch.num_rows) for of_lang in scores.T])
             best = logs.argmax(0)
             score = 1 / np.exp(logs - logs.max(0)).sum(0)
             known = batch.column("text").is_valid().to_numpy(zero_copy_only=False)
