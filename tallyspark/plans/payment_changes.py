@@ -18,10 +18,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import DecimalType
 
-from tallyspark.plans.restaurant_orders import AS_OF, COLLECTED, ntz
+from tallyspark.plans.restaurant_orders import AS_OF, COLLECTED, RestaurantTables, ntz
+from tallyspark.sources.tables import read_table
 
 AMOUNT = DecimalType(12, 2)
 
@@ -64,3 +65,10 @@ def apply_payment_changes(orders_with_totals: DataFrame, changes: DataFrame,
         "status": F.when(ever & (F.col("status") != "CANCELLED"), F.lit("COMPLETED")).otherwise(F.col("status")),
         "completed_at": F.when(ever, F.coalesce("completed_at", ntz(as_of))).otherwise(F.col("completed_at")),
     })
+
+
+def apply_payment_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the whole payment change export against the orders' totals."""
+    orders = RestaurantTables(spark, data_dir).totals()
+    return (apply_payment_changes(orders, read_table(spark, data_dir, "payment_changes"))
+            .select("order_id", "total_amount", "peak_paid", "paid_amount", "status", "completed_at"))

@@ -101,6 +101,10 @@ STAFF = _typed(
     ("staff_id", L), ("branch_id", L), ("full_name", S), ("role", S), ("email", S), ("phone", S),
     ("hired_at", TS), ("is_active", B), ("created_at", TS), ("updated_at", TS))
 
+PAYMENT_CHANGES = _typed(
+    ("change_seq", L), ("op", S), ("payment_id", L), ("order_id", L), ("status", S), ("amount", MONEY),
+    ("tip_amount", MONEY), ("captured_amount", MONEY), ("changed_at", TS))
+
 SCHEMAS: dict[str, StructType] = {
     "viewers": VIEWERS,
     "titles": TITLES,
@@ -115,6 +119,7 @@ SCHEMAS: dict[str, StructType] = {
     "order_lines": ORDER_LINES,
     "payments": PAYMENTS,
     "staff": STAFF,
+    "payment_changes": PAYMENT_CHANGES,
 }
 
 VIEWING_TABLES = ("viewers", "titles", "watch_sessions", "title_reviews")

@@ -1,7 +1,9 @@
 import datetime as dt
 from decimal import Decimal
 
-from tallyspark.plans.payment_changes import apply_payment_changes
+from tallyspark.plans import restaurant_orders as ro
+from tallyspark.plans.payment_changes import apply_payment_changes, apply_payment_changes_job
+from tests.conftest import data_dir
 
 AS_OF = dt.datetime(2026, 1, 1)
 
@@ -49,3 +51,12 @@ def test_update_in_place_does_not_double_count(spark):
                           (2, "UPDATE", 7, 1, "CAPTURED", Decimal("12.00"), Decimal("0"))])
     out = {r.order_id: r for r in apply_payment_changes(_orders(spark), ch, AS_OF).collect()}
     assert out[1].peak_paid == Decimal("12.00") and out[1].status == "SERVED"
+
+
+def test_export_replay_ends_at_the_stored_payments(spark):
+    d = data_dir("sf0.01")
+    settled = {r.order_id: r for r in ro.payment_status_refresh_job(spark, d).collect()}
+    replayed = {r.order_id: r for r in apply_payment_changes_job(spark, d).collect()}
+    assert {k: r.paid_amount for k, r in replayed.items()} == {k: r.paid_amount for k, r in settled.items()}
+    # An order that is covered now was covered at some time.
+    assert all(replayed[k].status == "COMPLETED" for k, r in settled.items() if r.status == "COMPLETED")
