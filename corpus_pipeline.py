@@ -30,8 +30,9 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    copies = similar_groups(docs).filter("doc_id != component_id").select("doc_id")
+    """Keep the document with the smallest id of each group of near duplicates: texts that
+    share at least 80 hundredths of their 5-word shingles."""
+    copies = similar_groups(docs, words=5, percent=80).filter("doc_id != component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
