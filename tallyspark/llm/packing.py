@@ -9,6 +9,8 @@ take their places by their rank among pieces of their length.
 from __future__ import annotations
 
 import base64
+import json
+import os
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -29,12 +31,13 @@ CACHED_WORDS = 200_000
 class WordTokens(dict):
     """Token ids of words and the space before them, as little-endian bytes."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], special: dict[str, int]):
         super().__init__()
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.special = tuple(special)
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
@@ -46,7 +49,7 @@ class WordTokens(dict):
     spaces = re.compile(r"\s | \s")
 
     def text_ids(self, text: str) -> bytes:
-        if self.spaces.search(text):
+        if self.spaces.search(text) or any(token in text for token in self.special):
             return self.encode(text)
         first, *words = text.split(" ")
         return self.encode(first) + b"".join(map(self.__getitem__, words))
@@ -58,7 +61,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def cut_pieces(docs: DataFrame, ranks: dict[bytes, int], id_col: str, text_col: str,
+def read_special_tokens(rank_file: str) -> dict[str, int]:
+    """Special tokens and ids, from the tokenizer's JSON file beside its rank file."""
+    with open(os.path.splitext(rank_file)[0] + ".json", encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
+def cut_pieces(docs: DataFrame, ranks: dict[bytes, int], special: dict[str, int], id_col: str, text_col: str,
                capacity: int, end_id: int) -> DataFrame:
     """Tokenise and cut: (id, piece, start, length, ids_crc32, task, rank), where ``rank``
     counts the pieces of the same length in the same task."""
@@ -66,7 +75,7 @@ def cut_pieces(docs: DataFrame, ranks: dict[bytes, int], id_col: str, text_col:
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, seen = WordTokens(shared.value), Counter()
+        words, seen = WordTokens(shared.value, special), Counter()
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column("id").to_pylist(), batch.column("text")):
@@ -163,11 +172,12 @@ def pack_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text
 
     Returns (id, piece, start, length, ids_crc32, sequence_id, offset), one row a piece.
     A document is its token ids and then ``end_id``; a null or empty text is ``end_id``
-    alone.  Only longer documents are cut, into full pieces after a first piece that
+    alone.  A special token that stands in a text is one id.  Only longer documents are cut, into full pieces after a first piece that
     takes the rest.  Repeated rows are packed as often as they come.
     """
     spark = docs.sparkSession
-    pieces = cut_lineage(cut_pieces(docs, read_ranks(rank_file), id_col, text_col, capacity, end_id))
+    pieces = cut_lineage(cut_pieces(docs, read_ranks(rank_file), read_special_tokens(rank_file), id_col, text_col,
+                                    capacity, end_id))
     tasks = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     # At most one row for each length: no more than a sequence has tokens.
     counts = {r["length"]: r["n"] for r in tasks.groupBy("length").agg(F.sum("n").alias("n")).collect()}
@@ -196,5 +206,4 @@ def packing_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
-    import os
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)

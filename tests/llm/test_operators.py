@@ -105,10 +105,10 @@ def test_plan_equals_best_fit_one_by_one():
 
 
 def test_pieces_hold_the_tokens(spark, odd):
-    texts = [None, "", "a  b \n c  d", " x ", "it's 3rd\n\nline ", "word " * 3000] + [
+    texts = [None, "", "a  b \n c  d", " x ", "it's 3rd\n\nline ", "word " * 3000,
+             "one <|endoftext|> two<|endoftext|>three", "<|endoftext|>"] + [
         r.text for r in spark.read.parquet(f"{odd}/documents.parquet").limit(150).collect()]
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     got = {}
     for r in pack_documents(docs(spark, *texts), tokenizer_file("byte_bpe_50k.tiktoken")).collect():
         got.setdefault(r.doc_id, {})[r.piece] = (r.start, r.length, r.ids_crc32)
