@@ -11,7 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-MASKS = ("1101011", "1011101")
+#: Some mask fits into every overlap of 13 tokens of which two are replaced.
+MASKS = ("1101011", "1011101", "1110011")
+#: One more, for items of 7 to 10 tokens.
+SHORT_MASK = "111011"
 #: Benchmark seeds up to this number are broadcast (some 50 MB); more are shuffled.
 BROADCAST_SEEDS = 1_000_000
 
@@ -30,7 +33,8 @@ def _seeds(texts: DataFrame, masks: Sequence[str]) -> DataFrame:
         return lambda i: F.struct(i.alias("place"), F.xxhash64(
             F.lit(mask), *[F.get("words", i + k) for k in chosen]).alias("seed"))
 
-    found = [F.when(F.size("words") >= len(m), F.transform(
+    least = max(map(len, masks))
+    found = [F.when(F.size("words") >= least, F.transform(
         F.sequence(F.lit(0), F.size("words") - len(m)), at(m))).otherwise(F.array()) for m in masks]
     return hashed.select("id", F.inline(F.concat(*found)))
 
@@ -49,6 +53,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")).distinct()
+    if items.filter(F.size(tokens(F.col("text"))) <= 10).head(1):
+        masks = (*masks, SHORT_MASK)
     wanted = _seeds(items, masks).select(F.col("id").alias("item"), F.col("place").alias("item_place"), "seed")
     if wanted.count() <= BROADCAST_SEEDS:
         wanted = F.broadcast(wanted)

@@ -1,5 +1,6 @@
 """Operators on small made-up rows, odd ones included."""
 
+import itertools
 import os
 import random
 import zlib
@@ -43,6 +44,15 @@ def test_contamination(spark):
     assert got == {(0, 1, 2): 20, (1, 1, 0): 18, (5, 1, -8): 12}
 
 
+@pytest.mark.parametrize("n", [7, 10, 13])
+def test_contamination_with_any_tokens_replaced(spark, n):
+    item = [f"w{k}" for k in range(n)]
+    texts = [" ".join("other" if k in replaced else w for k, w in enumerate(item))
+             for replaced in itertools.combinations(range(n), n // 5 if n > 9 else 1)]
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert contamination(docs(spark, *texts), items).count() == len(texts)
+
+
 def test_licences(spark):
     df = docs(spark, "text\nreleased under the  MIT licence!\nReleased under the MIT License.", None, "", "MIT", "no licence here at all")
     assert [(r.doc_id, r.line, r.licence, r.similarity) for r in scan_licences(df).collect()] == [(0, 2, "MIT", 1.0)]
