@@ -6,6 +6,8 @@ columns they came with; the last returns the packed pieces.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tallyspark.llm.decontaminate import contamination
@@ -13,14 +15,19 @@ from tallyspark.llm.jaccard_join import similar_groups
 from tallyspark.llm.language_id import identify_languages
 from tallyspark.llm.line_dedup import dedupe_lines
 from tallyspark.llm.packing import pack_documents, tokenizer_file
-from tallyspark.session import job_folder
+from tallyspark.session import cut_lineage, job_folder
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are in none of the languages that ``docs`` names: those
-    without a letter, and those for which no language has half of the probability."""
-    found = identify_languages(docs, docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    rejected = found.filter("lang_pred = 'und' or score < 0.5").select("doc_id")
+    without a letter, those for which no language has half of the probability, and those
+    whose characters are less than half as likely in their language as in the worst
+    hundredth of the documents labelled with it."""
+    found = cut_lineage(identify_languages(docs, docs, tokenizer_file("byte_bpe_multi_50k.tiktoken")))
+    usual = (found.join(docs.select("doc_id", "lang"), "doc_id").filter("lang = lang_pred").groupBy("lang_pred")
+             .agg((F.percentile_approx("fit", 0.01) - math.log(2)).alias("least_fit")))
+    rejected = (found.join(F.broadcast(usual), "lang_pred", "left")
+                .filter("lang_pred = 'und' or score < 0.5 or fit < least_fit").select("doc_id"))
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -141,13 +141,15 @@ def fit_pieces(vocabulary: np.ndarray, texts: pa.Array, rounds: int = 4) -> np.n
 def identify_languages(docs: DataFrame, labelled: DataFrame, vocabulary_file: str, id_col: str = "doc_id",
                        text_col: str = "text", lang_col: str = "lang",
                        training_docs: int = 500) -> DataFrame:
-    """Predict each text's language: (id, lang_pred, score).
+    """Predict each text's language: (id, lang_pred, score, fit).
 
     The model is fitted on about ``training_docs`` texts for each language of
     ``labelled``, chosen by the hash of their ids, and holds one probability for each
     piece and language.  ``score`` is the probability of the language given the text, if
-    all are equally frequent.  A null text, a text without a letter, and every text if
-    nothing is labelled get ``und`` and 0.  Repeated rows get equal results.
+    all are equally frequent; ``fit`` is the log-probability in that language per
+    character, over the words without a digit: low for a text in none of the languages,
+    null if it has no such word.  A null text, a text without a letter, and every text if
+    nothing is labelled get ``und``, 0 and no ``fit``.  Repeated rows get equal results.
     """
     spark = docs.sparkSession
     known = labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
@@ -162,7 +164,8 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, vocabulary_file: st
     has_letter = F.coalesce(F.col(text_col).rlike("\\p{L}"), F.lit(False))
     rows = docs.select(F.col(id_col).alias("id"), F.when(has_letter, F.col(text_col)).alias("text"))
     if not texts:
-        return rows.select(F.col("id").alias(id_col), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
+        return rows.select(F.col("id").alias(id_col), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"),
+                           F.lit(None).cast("double").alias("fit"))
 
     pieces = [p for p in read_ranks(vocabulary_file) if len(p) <= LONGEST_PIECE]
     ends = np.cumsum([len(p) for p in pieces])
@@ -179,13 +182,21 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, vocabulary_file: st
             logs = np.array([np.bincount(row, of_lang[number], batch.num_rows) for of_lang in scores.T])
             best = logs.argmax(0)
             score = 1 / np.exp(logs - logs.max(0)).sum(0)
+            digits, characters = (np.concatenate([[0], np.cumsum(x)]) for x in (
+                (raw >= 48) & (raw <= 57), (raw & 0xC0) != 0x80))
+            plain = digits[ends] == digits[begins]
+            sizes = np.where(plain, characters[ends] - characters[begins] + 1, 0)  # with the space before each word
+            sizes = np.bincount(row, sizes[number], batch.num_rows)
+            plain_logs = np.array([np.bincount(row, np.where(plain, of_lang, 0)[number], batch.num_rows) for of_lang in scores.T])
+            fit = plain_logs[best, np.arange(batch.num_rows)] / np.maximum(sizes, 1)
             known = batch.column("text").is_valid().to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(np.where(known, np.array(langs, object)[best], "und"), pa.string()),
-                 pa.array(np.where(known, score, 0.0))], names=["id", "lang_pred", "score"])
+                 pa.array(np.where(known, score, 0.0)), pa.array(fit, mask=~known | (sizes == 0))],
+                names=["id", "lang_pred", "score", "fit"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return (rows.mapInArrow(predict, f"id {kind}, lang_pred string, score double")
+    return (rows.mapInArrow(predict, f"id {kind}, lang_pred string, score double, fit double")
             .withColumnRenamed("id", id_col))
 
 

@@ -11,3 +11,15 @@ def test_keeps_one_of_texts_that_share_80_hundredths(spark):
     other = ["y" if k in (20, 40, 60) else w for k, w in enumerate(words)]
     df = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited)), (3, " ".join(other))], "doc_id long, text string")
     assert {r.doc_id for r in corpus_pipeline.keep_one_of_similar(spark, df, "").collect()} == {1, 3}
+
+
+def test_drops_languages_that_no_document_is_labelled_with(spark, sf001):
+    labelled = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    others = ["Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+              "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+              "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+              "人人生而自由，在尊严和权利上一律平等。"]
+    unlabelled = spark.createDataFrame([(-1 - k, t, None) for k, t in enumerate(others)], labelled.schema)
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_language(spark, labelled.union(unlabelled), "").collect()}
+    assert not kept & {-1, -2, -3, -4}
+    assert len(kept) >= 0.99 * labelled.filter("text rlike '[a-z]'").select("doc_id").distinct().count()
