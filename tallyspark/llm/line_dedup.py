@@ -1,54 +1,82 @@
-"""Remove repeated passages by windows of consecutive lines."""
+"""Remove repeated passages by windows of consecutive lines and sentences."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+#: Lines of more characters are paragraphs, and cut into sentences.
+LONG_LINE = 80
+#: Between the end of a sentence and the white space or, in Chinese and Japanese, the
+#: character after it.
+SENTENCE_END = "(?<=[.!?\u2026][\"')\\]\u00bb\u201d\u2019]{0,2})(?=\\s+\\S)|(?<=[\u3002\uff01\uff1f])(?=[^\\s\u201d\u300d])"
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+
+def units(text: Column) -> Column:
+    """Lines of a text, long ones in sentences: an array of (line, part, text).  White
+    space between sentences belongs to the later one."""
+    def cut(line, number):
+        parts = F.when(F.length(line) > LONG_LINE, F.split(line, SENTENCE_END)).otherwise(F.array(line))
+        return F.transform(parts, lambda part, k: F.struct(number.alias("line"), k.alias("part"), part.alias("text")))
+    return F.flatten(F.transform(F.split(text, "\n"), cut))
+
+
+def repeated_units(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    window: int = 3) -> DataFrame:
-    """Lines (from 0) that later occurrences of repeated windows cover: (id, covered).
+    """Units (from 0) that later occurrences of repeated windows cover: (id, covered).
 
-    A text with fewer lines than ``window`` is one window of all its lines.  The first
-    occurrence is the one with the smallest id, then the smallest line.  Windows that
+    A text with fewer units than ``window`` is one window of all its units.  The first
+    occurrence is the one with the smallest id, then the smallest unit.  Windows that
     hold only white space never repeat.
     """
-    text = docs.select(F.col(id_col).alias("id"), F.split(text_col, "\n").alias("lines")).filter("id is not null")
-    places = F.sequence(F.lit(1), F.greatest(F.size("lines") - (window - 1), F.lit(1)))
-
-    def key(i):
-        part = F.slice("lines", i, window)
-        blank = F.trim(F.translate(F.array_join(part, ""), "\t\r", "")) == ""
+    def key(unit):
+        text = F.when(unit["part"] > 0, F.ltrim(unit["text"])).otherwise(unit["text"])
         # Two hashes, as one of 64 bits would meet by chance in a very large corpus.
-        return F.when(~blank, F.struct(F.xxhash64(part).alias("a"), F.xxhash64(F.lit(1), part).alias("b")))
+        return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"),
+                        (F.trim(F.translate(text, "\t\r", "")) == "").alias("blank"))
 
-    windows = (text.filter("lines is not null")
-               .select("id", F.posexplode(F.transform(places, key)).alias("line", "key"))
-               .filter("key is not null").select("key.a", "key.b", F.struct("id", "line").alias("place")))
+    def window_key(i):
+        part = [F.get("keys", i + k) for k in range(window)]
+        blank = F.lit(True)
+        for unit in part:
+            blank = blank & F.coalesce(unit["blank"], F.lit(True))
+        return F.when(~blank, F.struct(*[F.xxhash64(*[unit[n] for unit in part]).alias(n) for n in "ab"]))
+
+    keys = (docs.filter(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
+            .select(F.col(id_col).alias("id"), F.transform(units(F.col(text_col)), key).alias("keys")))
+    places = F.sequence(F.lit(0), F.greatest(F.size("keys") - window, F.lit(0)))
+    windows = (keys.select("id", F.posexplode(F.transform(places, window_key)).alias("unit", "key"))
+               .filter("key is not null").select("key.a", "key.b", F.struct("id", "unit").alias("place")))
     repeated = (windows.groupBy("a", "b").agg(F.min("place").alias("first"), F.max("place").alias("last"))
                 .filter("first < last").drop("last"))
     later = windows.join(repeated, ["a", "b"]).filter("place > first")
-    return (later.select("place.id", F.explode(F.sequence(F.col("place.line"), F.col("place.line") + (window - 1))).alias("line"))
-            .groupBy("id").agg(F.collect_set("line").alias("covered")))
+    return (later.select("place.id", F.explode(F.sequence(F.col("place.unit"), F.col("place.unit") + (window - 1))).alias("unit"))
+            .groupBy("id").agg(F.collect_set("unit").alias("covered")))
 
 
 def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  window: int = 3) -> DataFrame:
-    """Return ``docs`` with later occurrences of repeated line windows cut from the text.
+    """Return ``docs`` with later occurrences of repeated windows cut from the text.
 
+    A window is ``window`` consecutive units: lines, or sentences of long lines.
     Overlapping windows are merged, so a repeated passage of any length goes as a whole;
-    the first occurrence of every line stays.  A text of which nothing is left becomes
+    the first occurrence of every unit stays.  A text of which nothing is left becomes
     empty.  Null texts, empty texts and rows without an id stay as they are; rows that
-    share an id are treated as one text and keep the same lines.  All other columns pass
+    share an id are treated as one text and keep the same units.  All other columns pass
     through.
     """
-    covered = repeated_lines(docs, id_col, text_col, window)
+    covered = repeated_units(docs, id_col, text_col, window)
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("covered"))
-    text = F.when(F.col("lines").isNull(), F.col("row")[text_col]).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n"))
+
+    def placed(unit, k):
+        before = F.get("kept", k - 1)
+        return (F.when(unit["line"] == before["line"], unit["text"])
+                .otherwise(F.concat(F.when(k > 0, "\n").otherwise(""),
+                                    F.when(unit["part"] > 0, F.ltrim(unit["text"])).otherwise(unit["text"]))))
+
+    kept = F.filter(units(F.col("row")[text_col]), lambda unit, k: ~F.array_contains("covered", k))
+    text = F.when(F.col("kept").isNull(), F.col("row")[text_col]).otherwise(F.array_join(F.transform("kept", placed), ""))
     return (rows.join(covered, "id", "left")
-            .withColumn("lines", F.when(F.col("covered").isNotNull(), F.split(F.col("row")[text_col], "\n")))
+            .withColumn("kept", F.when(F.col("covered").isNotNull(), kept))
             .select(*[(text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns]))
 
 

@@ -34,6 +34,14 @@ def test_line_dedup(spark):
     assert dedupe_lines(df.limit(0)).count() == 0
 
 
+def test_line_dedup_inside_long_lines(spark):
+    passage = " ".join(" ".join(f"w{s}x{k}" for k in range(13)) + "." for s in range(4))
+    other = "Something else that stands in front of it. "
+    df = docs(spark, f"Before.\n{passage} After it.", f"{other}{passage} And more!\nlast", f"x\n{other}{passage}", f"{passage} y\n  z")
+    got = {r.doc_id: r.text for r in dedupe_lines(df).collect()}
+    assert got == {0: f"Before.\n{passage} After it.", 1: f"{other}And more!\nlast", 2: "x", 3: "y\n  z"}
+
+
 def test_contamination(spark):
     item = [f"w{k}" for k in range(20)]
     changed = ["other" if k in (6, 13) else w for k, w in enumerate(item)]
