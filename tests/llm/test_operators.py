@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tallyspark.llm.decontaminate import contamination
 from tallyspark.llm.fingerprints import PrefixHashes, fingerprint_documents
 from tallyspark.llm.language_id import identify_languages, language_id_job
-from tallyspark.llm.licence_scan import scan_licences
+from tallyspark.llm.licence_scan import TEMPLATES, scan_licences
 from tallyspark.llm.line_dedup import dedupe_lines
 from tallyspark.llm.packing import pack_documents, plan_packing, tokenizer_file
 from tallyspark.llm.preferences import format_preferences
@@ -66,6 +66,15 @@ def test_licences(spark):
     assert [(r.doc_id, r.line, r.licence, r.similarity) for r in scan_licences(df).collect()] == [(0, 2, "MIT", 1.0)]
 
 
+def test_licences_wherever_lines_break(spark):
+    full = dict(TEMPLATES)
+    df = docs(spark, "Copyright 2020 Example Authors. Released under the MIT License.",
+              "Some text\nCopyright Example Authors\n" + full["MIT"] + "\nmore text", full["MIT"].replace("\n", " "),
+              full["BSD-2-Clause"], full["ISC"], "first\n" + full["GPL-2.0"], "This is free software\nreleased under\nthe MIT License. End.")
+    got = {(r.doc_id, r.licence, r.line) for r in scan_licences(df).collect()}
+    assert got == {(0, "MIT", 0), (1, "MIT", 2), (2, "MIT", 0), (3, "BSD-2-Clause", 0), (4, "ISC", 0), (5, "GPL-2.0", 1), (6, "MIT", 1)}
+
+
 def test_urls(spark):
     rules = {"net/": "block", "example.net/en/": "allow"}
     urls = ["http://A.Example.NET/en/1?x=1", "http://a.example.net/fr/1", "https://other.org/a?b=1&c#d", "no scheme", None, "http://net", ""]
