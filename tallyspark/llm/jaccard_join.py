@@ -134,29 +134,53 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(p) for p in pairs], names=["pivot", "pivot_size", "set", "size"])
 
 
+def _close(profile: np.ndarray, size: int, profiles: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may be similar to one, by their profiles.
+
+    Profiles differ by no more than the sets do, so no similar one is missed.
+    """
+    apart = profiles - profile
+    apart = np.minimum(apart, -apart).sum(1, dtype=np.int64)  # both modulo 256
+    both = sizes + size
+    return apart <= both - 2 * -(-percent * both // (100 + percent))
+
+
+def _profiles(part: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(part.column("profile").to_pylist()), np.uint8).reshape(-1, PROFILE)
+
+
 def _alike(percent: int):
     def alike(part: pa.Table) -> pa.Table:
-        """Keep the rows of a pivot whose profile allows a link with another row's.
-
-        Profiles differ by no more than the sets do, so no link is lost.
-        """
+        """Keep the rows of a pivot whose profile allows a link with another row's."""
         part = part.sort_by("pivot")
         pivots, sizes = part.column("pivot").to_numpy(), part.column("size").to_numpy()
-        profiles = np.frombuffer(b"".join(part.column("profile").to_pylist()), np.uint8).reshape(-1, PROFILE)
+        profiles = _profiles(part)
         kept = np.zeros(len(pivots), bool)
         cuts = [0, *(np.flatnonzero(np.diff(pivots)) + 1).tolist(), len(pivots)]
         for a, b in zip(cuts, cuts[1:]):
             for k in range(a, b - 1):
-                apart = profiles[k + 1:b] - profiles[k]
-                apart = np.minimum(apart, -apart).sum(1, dtype=np.int64)  # both modulo 256
-                both = sizes[k + 1:b] + sizes[k]
-                close = apart <= both - 2 * -(-percent * both // (100 + percent))
+                close = _close(profiles[k], sizes[k], profiles[k + 1:b], sizes[k + 1:b], percent)
                 kept[k] |= close.any()
                 kept[k + 1:b] |= close
         return part.select(["pivot", "set", "size"]).filter(pa.array(kept))
     return alike
 
 
+def _alike_guests(percent: int):
+    def alike(part: pa.Table) -> pa.Table:
+        """Keep the guests and residents of one block whose profiles allow a link."""
+        sizes, profiles = part.column("size").to_numpy(), _profiles(part)
+        guest = part.column("guest").to_numpy() == 1
+        residents = np.flatnonzero(~guest)
+        kept = np.zeros(len(sizes), bool)
+        for k in np.flatnonzero(guest):
+            close = _close(profiles[k], sizes[k], profiles[residents], sizes[residents], percent)
+            kept[k] = close.any()
+            kept[residents[close]] = True
+        return part.drop_columns(["size", "profile"]).filter(pa.array(kept))
+    return alike
+
+
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """All numbers of all ranges [start, end)."""
     sizes = ends - starts
@@ -223,8 +247,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Equal sets are compared once, and repeated rows get equal results.
 
     One call compares sets with about ``group_shingles`` shingles together, where each
-    set counts 256 more; larger groups are split, and sets that their pivot is not
-    similar to visit every part.
+    set counts 256 more; larger groups are split into blocks.  Sets that their pivot is
+    not similar to visit every block, in crowds no larger than a block.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -264,11 +288,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     placed = (members.filter("set != pivot").select("pivot", "set", "block", F.lit(1).alias("order"))
               .union(leads).withColumn("guest", F.lit(0)))
 
-    def compare(placed: DataFrame) -> DataFrame:
-        return (placed.join(compared, "set").withColumn("part", F.pmod(F.xxhash64("pivot", "block"), F.lit(parts)))
-                .groupBy("part").applyInArrow(_link(percent), "a bigint, b bigint"))
+    def compare(placed: DataFrame, *together: str) -> DataFrame:
+        return placed.join(compared, "set").groupBy(*together).applyInArrow(_link(percent), "a bigint, b bigint")
 
-    links = cut_lineage(compare(placed))
+    part = F.pmod(F.xxhash64("pivot", "block"), F.lit(parts))
+    links = cut_lineage(compare(placed.withColumn("part", part), "part"))
     roots = connected_components(links)
     if groups.filter("blocks > 1").head(1):
         # A set not linked with a pivot that has several blocks also visits the others.
@@ -276,10 +300,16 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         strangers = (members.filter("blocks > 1 and set != pivot").join(known, "set", "left")
                      .join(known.withColumnsRenamed({"set": "pivot", "root": "pivot_root"}), "pivot", "left")
                      .filter("root is null or pivot_root is null or root != pivot_root"))
-        visits = strangers.withColumn("visited", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).filter("visited != block")
-        visits = visits.select("pivot", "set", F.col("visited").alias("block"), F.lit(1), F.lit(1))
-        hosts = placed.join(visits.select("pivot", "block").distinct(), ["pivot", "block"])
-        links = links.union(compare(hosts.select("pivot", "set", "block", "order", "guest").union(visits)))
+        crowds = strangers.groupBy("pivot").agg(F.ceil(weight / group_shingles).alias("crowds"))
+        visits = (strangers.join(crowds, "pivot").withColumn("crowd", F.pmod(F.xxhash64("set", F.lit(1)), F.col("crowds")))
+                  .withColumn("visited", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).filter("visited != block")
+                  .select("pivot", "set", F.col("visited").alias("block"), F.lit(1).alias("order"), F.lit(1).alias("guest"), "crowd"))
+        hosts = placed.join(visits.select("pivot", "block", "crowd").distinct(), ["pivot", "block"])
+        # Profiles are small, and spare most unlike sets the way with all their shingles.
+        sized = profiles.join(sizes.select("set", "size").dropDuplicates(["set"]), "set")
+        meetings = (hosts.select(visits.columns).union(visits).join(sized, "set").groupBy("pivot", "block", "crowd")
+                    .applyInArrow(_alike_guests(percent), "set bigint, pivot bigint, block bigint, order int, guest int, crowd bigint"))
+        links = links.union(compare(meetings, "pivot", "block", "crowd"))
         roots = connected_components(links)
 
     components = firsts.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from tallyspark.llm import jaccard_join
 from tallyspark.llm.jaccard_join import link_sets, similar_groups
 
 
@@ -55,6 +56,25 @@ def test_edited_copies_in_one_and_in_several_parts(spark, group_shingles):
     assert joined(df, group_shingles=group_shingles) == groups_by_pairs(rows)
 
 
+def test_no_call_holds_more_than_two_blocks(spark, monkeypatch):
+    # Made-up pages of four common passages each: alike in parts, but few are similar.
+    rng = np.random.default_rng(4)
+    passages = [" ".join(f"p{k}w{i}" for i in range(15)) for k in range(12)]
+    rows = [(i, " ".join(passages[k] for k in rng.permutation(12)[:4])) for i in range(300)]
+    link = jaccard_join._link
+
+    def checked(percent):
+        def call(part):
+            held = sum(len(s.as_py()) // 8 + 256 for s in part.column("shingles"))
+            assert held < 20_000 or not any(part.column("guest").to_pylist()), held
+            return link(percent)(part)
+        return call
+
+    monkeypatch.setattr(jaccard_join, "_link", checked)
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert joined(df, group_shingles=5_000) == groups_by_pairs(rows)
+
+
 def test_documents(spark, odd):
     df = spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").dropna(subset=["doc_id"])
     assert joined(df) == groups_by_pairs([tuple(r) for r in df.collect()])
