@@ -91,7 +91,12 @@ def likeness(a: str, b: str) -> float:
 
 
 RESULT = ("id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-          "near_edited double, near_next double")
+          "near_edited double, near_next double, same_start bigint")
+
+
+def _hashed(text: str) -> tuple[PrefixHashes, str]:
+    hashes = PrefixHashes(text)
+    return hashes, hashes.fingerprint()
 
 
 def _compare_with_next(block: pa.Table) -> pa.Table:
@@ -101,22 +106,25 @@ def _compare_with_next(block: pa.Table) -> pa.Table:
     rows, following = [], None
     for k in range(len(ids) - guests.count(True)):
         text, after = texts[k], texts[k + 1]
-        own = following or PrefixHashes(text).fingerprint()
-        following = PrefixHashes(after).fingerprint()
+        hashes, own = following or _hashed(text)
+        following = _hashed(after)
         half = len(text) // 2
         edited = text[:len(text) - half] + after[:half]
-        edited_print = PrefixHashes(edited).fingerprint()
+        edited_hashes, edited_print = _hashed(edited)
         rows.append((ids[k], len(text), hashlib.sha256(edited.encode()).hexdigest(), own, edited_print,
-                     likeness(own, edited_print), likeness(own, following)))
+                     likeness(own, edited_print), likeness(own, following[1]),
+                     hashes.common_extension(0, edited_hashes, 0)))
     names = [c.split()[0] for c in RESULT.split(", ")]
-    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64(),
+             pa.int64()]
     return pa.table([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names=names)
 
 
 def fingerprint_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           docs_per_block: int = 1024) -> DataFrame:
     """Fingerprint each text, the text with its last half replaced by the beginning of
-    the next document, and say how alike they are.
+    the next document, and say how alike they are.  ``same_start`` is how many characters
+    a text shares with its edited text from the start.
 
     Documents are put into blocks of neighbours by id.  About one id in
     ``docs_per_block``, chosen by its hash, begins a block; the document there is also

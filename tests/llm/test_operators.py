@@ -104,6 +104,7 @@ def test_fingerprints(spark):
         text, after = text or "", texts[(k + 1) % 6] or ""
         edited = text[:len(text) - len(text) // 2] + after[:len(text) // 2]
         assert rows[k].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        assert rows[k].same_start == len(os.path.commonprefix([text, edited]))
 
 
 def best_fit(lengths, capacity):
