@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 LONG_LINE = 80
 #: Between the end of a sentence and the white space or, in Chinese and Japanese, the
 #: character after it.
-SENTENCE_END = "(?<=[.!?\u2026][\"')\\]\u00bb\u201d\u2019]{0,2})(?=\\s+\\S)|(?<=[\u3002\uff01\uff1f])(?=[^\\s\u201d\u300d])"
+SENTENCE_END = "(?=\\s)(?<=[.!?\u2026][\"')\\]\u00bb\u201d\u2019]{0,2})(?=\\s+\\S)|(?<=[\u3002\uff01\uff1f])(?=[^\\s\u201d\u300d])"
 
 
 def units(text: Column) -> Column:
