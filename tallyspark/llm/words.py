@@ -6,7 +6,7 @@ on UTF-8 directly, since no byte of a multi-byte character is an ASCII one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -111,3 +111,30 @@ def shingles(words: np.ndarray, rows: np.ndarray, n: int) -> list[np.ndarray]:
         else:
             out.append(join_hashes(words[a:b], b - a) if b > a else np.zeros(0, np.uint64))
     return out
+
+
+class Remembered:
+    """Values of words, ``width`` for each.  Most words of a text have been seen before, so
+    the latest are remembered, up to ``room`` of them."""
+
+    def __init__(self, compute: Callable, width: int, room: int = 1 << 18):
+        """``compute(raw, begins, ends)`` gives one row for each of some words."""
+        self.compute, self.room = compute, room
+        self.hashes, self.values = np.zeros(0, np.uint64), np.zeros((0, width))
+
+    def __call__(self, raw: np.ndarray, hashes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """One row for each of the distinct words, given with their sorted hashes."""
+        place = np.searchsorted(self.hashes, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = place < len(self.hashes)
+        new[inside] = self.hashes[place[inside]] != hashes[inside]
+        values = np.empty((len(hashes), self.values.shape[1]))
+        values[~new] = self.values[place[~new]]
+        if new.any():
+            values[new] = self.compute(raw, begins[new], ends[new])
+            if len(self.hashes) + new.sum() > self.room:
+                self.hashes, self.values = hashes, values
+            else:
+                self.hashes = np.insert(self.hashes, place[new], hashes[new])
+                self.values = np.insert(self.values, place[new], values[new], axis=0)
+        return values
