@@ -1,7 +1,8 @@
 """Clean a document collection and pack it into training sequences.
 
 Every stage takes (spark, docs, data_dir) and returns the documents it keeps, with the
-columns they came with; the last returns the packed pieces.
+columns they came with; the last returns the packed pieces.  An empty table stays empty, and
+rows that share an id are kept or dropped together.
 """
 
 from __future__ import annotations
@@ -22,7 +23,10 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Drop documents that are in none of the languages that ``docs`` names: those
     without a letter, those for which no language has half of the probability, and those
     whose characters are less than half as likely in their language as in the worst
-    hundredth of the documents labelled with it."""
+    hundredth of the documents labelled with it.  Null texts go.  If no document names a
+    language, there is nothing to compare with and all stay."""
+    if docs.filter("lang is not null and text is not null").isEmpty():
+        return docs
     found = cut_lineage(identify_languages(docs, docs, tokenizer_file("byte_bpe_multi_50k.tiktoken")))
     usual = (found.join(docs.select("doc_id", "lang"), "doc_id").filter("lang = lang_pred").groupBy("lang_pred")
              .agg((F.percentile_approx("fit", 0.01) - math.log(2)).alias("least_fit")))
@@ -32,25 +36,26 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut repeated passages, and drop documents that were nothing else."""
-    return dedupe_lines(docs).filter(F.trim("text") != "")
+    """Cut repeated passages.  Documents that were nothing else are empty afterwards."""
+    return dedupe_lines(docs)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates: texts that
-    share at least 80 hundredths of their 5-word shingles."""
+    """Drop empty documents, and keep the one with the smallest id of each group of near
+    duplicates: texts that share at least 80 hundredths of their 5-word shingles."""
+    docs = docs.filter(F.trim("text") != "")
     copies = similar_groups(docs, words=5, percent=80).filter("doc_id != component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark.  Null texts hold none."""
     found = contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack what is left into sequences of 1024 tokens."""
+    """Pack what is left into sequences of 1024 tokens.  A null text counts as empty."""
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
