@@ -110,20 +110,46 @@ class Weights:
         return values
 
 
+class Landmarks:
+    """Kernel values between words and some landmark words."""
+
+    def __init__(self, raw: np.ndarray, begins: np.ndarray, ends: np.ndarray):
+        parts = [(word + a, key, value) for a, _, (word, key, value) in word_features(raw, begins, ends)]
+        word, key, value = (np.concatenate(p) for p in zip(*parts))
+        order = np.argsort(key, kind="stable")
+        self.word, self.value, self.count = word[order], value[order], len(begins)
+        self.keys, self.first, self.times = np.unique(key[order], return_index=True, return_counts=True)
+
+    def kernel(self, raw: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """(first word, one after the last, a row for each) for parts of some words."""
+        for a, b, (word, key, value) in word_features(raw, begins, ends):
+            place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            known = self.keys[place] == key
+            place, word, value = place[known], word[known], value[known]
+            times = self.times[place]
+            pair = np.repeat(np.arange(len(place)), times)
+            entry = self.first[place][pair] + np.arange(len(pair)) - (np.cumsum(times) - times)[pair]
+            yield a, b, np.bincount(word[pair] * self.count + self.word[entry], value[pair] * self.value[entry],
+                                    (b - a) * self.count).reshape(b - a, self.count)
+
+    def fold(self, weights: np.ndarray) -> Weights:
+        """One weight for each subsequence from one for each landmark."""
+        return Weights(self.keys, np.add.reduceat(self.value * weights[self.word], self.first))
+
+
 def train_svm(x: np.ndarray, label: np.ndarray, cost: float, rounds: int = 20) -> np.ndarray:
-    """Weights and, last, the offset of a linear support vector machine with squared
-    hinge loss; both labels count the same in all."""
-    x = np.column_stack([x, np.ones(len(x))])
-    sign = np.where(label, 1.0, -1.0)
-    weight = cost / np.where(label, label.sum(), (~label).sum()) * len(x) / 2
+    """Weights of a linear support vector machine with squared hinge loss; the last column
+    of ``x`` is one.  Both labels count the same in all."""
+    sign = np.where(label, 1.0, -1.0).astype(np.float32)
+    weight = (cost / np.where(label, label.sum(), (~label).sum()) * len(x) / 2).astype(np.float32)
     w, inside = np.zeros(x.shape[1]), None
     for _ in range(rounds):
-        near = sign * (x @ w) < 1
+        near = sign * (x @ w.astype(np.float32)) < 1
         if inside is not None and (near == inside).all():
             break
         inside = near
-        scaled = x[near] * weight[near, None]
-        w = np.linalg.solve(scaled.T @ x[near] + np.eye(len(w)), scaled.T @ sign[near])
+        scaled = x[near] * np.sqrt(weight[near, None])
+        w = np.linalg.solve((scaled.T @ scaled).astype(float) + np.eye(len(w)), scaled.T @ (sign * np.sqrt(weight))[near])
     return w
 
 
@@ -135,38 +161,21 @@ def fit_weights(passages: pa.Array, label: np.ndarray, landmarks: int, cost: flo
     times = np.bincount(number, minlength=len(begins))
     share = label[row].mean()
     apart = np.abs(toxic - share * times) / np.sqrt(times * share * (1 - share) + 1)
-    chosen = np.unique(np.concatenate([np.argsort(-apart, kind="stable")[:landmarks // 2], np.argsort(-times, kind="stable")[:landmarks // 2]]))
-    parts = [(word + a, key, value) for a, _, (word, key, value) in word_features(raw, begins[chosen], ends[chosen])]
-    word, key, value = (np.concatenate(p) for p in zip(*parts))
-    keys, column = np.unique(key, return_inverse=True)
-    features = np.zeros((len(keys), len(chosen)), np.float32)
-    features[column, word] = value
-    size, turn = np.linalg.eigh((features.T @ features).astype(float))
+    chosen = np.unique(np.concatenate([np.argsort(-x, kind="stable")[:landmarks // 2] for x in (apart, times)]))
+    marks = Landmarks(raw, begins[chosen], ends[chosen])
+    size, turn = np.linalg.eigh(np.concatenate([rows for _, _, rows in marks.kernel(raw, begins[chosen], ends[chosen])]))
     useful = size > 1e-6 * size[-1]
-    project = (turn[:, useful] / np.sqrt(size[useful])).astype(np.float32)
-
-    in_space = np.zeros((len(begins), len(chosen)), np.float32)
-    for a, _, (word, key, value) in word_features(raw, begins, ends):
-        place = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-        right = keys[place] == key
-        for part in np.array_split(np.flatnonzero(right), right.sum() // 100_000 + 1):
-            if len(part):
-                first = np.flatnonzero(np.append(True, np.diff(word[part]) > 0))
-                sums = np.add.reduceat(features[place[part]] * value[part, None].astype(np.float32), first)
-                in_space[a + word[part][first]] += sums
-    in_space = in_space @ project
-    order = np.argsort(row, kind="stable")
-    first = np.flatnonzero(np.append(True, np.diff(row[order]) > 0))
-    sums = np.concatenate([np.add.reduceat(in_space[number[order[a:b]]], first[i:j] - a) for i, j, a, b in _slices(first, len(order))])
-    w = train_svm(sums.astype(float), label[row[order[first]]], cost)[:-1]
-    return Weights(keys, features @ (project @ w))
-
-
-def _slices(first: np.ndarray, total: int, step: int = 2_000) -> Iterator[tuple[int, int, int, int]]:
-    ends = np.append(first, total)
-    for i in range(0, len(first), step):
-        j = min(i + step, len(first))
-        yield i, j, ends[i], ends[j]
+    project = turn[:, useful] / np.sqrt(size[useful])
+
+    x = np.zeros((len(passages), useful.sum() + 1), np.float32)
+    x[:, -1] = 1
+    order = np.argsort(number, kind="stable")
+    first = np.searchsorted(number[order], np.arange(len(begins) + 1))
+    for a, b, rows in marks.kernel(raw, begins, ends):
+        rows = (rows @ project).astype(np.float32)
+        for token in np.array_split(order[first[a]:first[b]], (first[b] - first[a]) // 10_000 + 1):
+            np.add.at(x[:, :-1], row[token], rows[number[token] - a])
+    return marks.fold(project @ train_svm(x, label, cost)[:-1])
 
 
 def insults(column: pa.Array, values: W.Remembered) -> tuple[np.ndarray, np.ndarray]:
@@ -195,7 +204,7 @@ def fit_logistic(x: np.ndarray, label: np.ndarray, weight: np.ndarray) -> tuple[
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", training_docs: int = 3000, training_passages: int = 8000,
+                   label_col: str = "toxic", training_docs: int = 3000, training_passages: int = 6000,
                    landmarks: int = 800, cost: float = 0.3) -> DataFrame:
     """Probability that a text is toxic: (id, score, predicted).
 
