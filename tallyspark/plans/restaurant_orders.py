@@ -75,9 +75,10 @@ def order_branches(orders: DataFrame) -> DataFrame:
     return distinct_orders(orders).select("order_id", "branch_id")
 
 
-def line_states(changes: DataFrame) -> DataFrame:
+def line_states(changes: DataFrame, *more: Column) -> DataFrame:
     """What ``changes`` tell about each line: its first and its latest row, and the
-    latest known price and tax rate, each with its ``change_seq``.
+    latest known price and tax rate, each with its ``change_seq``; and the aggregates
+    ``more``.
 
     States of the same lines merge (:func:`merge_line_states`), so a kept table takes in
     new changes in any order without the rows it was made from.
@@ -87,7 +88,7 @@ def line_states(changes: DataFrame) -> DataFrame:
         F.min(F.struct(seq, "order_id", "menu_item_id")).alias("first"),
         F.max(F.struct(seq, "order_id", "menu_item_id", "quantity", "item_status", "op")).alias("last"),
         F.max(F.when(F.col("unit_price").isNotNull(), F.struct(seq, "unit_price"))).alias("price"),
-        F.max(F.when(F.col("tax_rate").isNotNull(), F.struct(seq, "tax_rate"))).alias("rate"))
+        F.max(F.when(F.col("tax_rate").isNotNull(), F.struct(seq, "tax_rate"))).alias("rate"), *more)
 
 
 def merge_line_states(kept: DataFrame, new: DataFrame) -> DataFrame:

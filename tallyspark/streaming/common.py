@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark.sources.schemas import SCHEMAS
 
@@ -51,16 +52,26 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema_of: D
             .select(*keys, "_v.*"))
 
 
-def run_to_completion(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None],
-                      output_mode: str = "update", once: bool = True) -> None:
-    """Process everything available now (or keep running when ``once`` is False)."""
+def start_query(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None],
+                output_mode: str = "update", once: bool = True) -> StreamingQuery:
+    """Start a query over everything available now (or without an end when ``once`` is False)."""
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
               .foreachBatch(on_batch))
     if once:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
+    return writer.start()
+
+
+def finish(query: StreamingQuery) -> None:
+    """Wait for a query and raise its error, if it had one."""
     query.awaitTermination()
     err = query.exception()
     if err is not None:
         raise RuntimeError(f"streaming query failed: {err}")
+
+
+def run_to_completion(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None],
+                      output_mode: str = "update", once: bool = True) -> None:
+    """Process everything available now (or keep running when ``once`` is False)."""
+    finish(start_query(stream, checkpoint, on_batch, output_mode, once))
