@@ -7,7 +7,7 @@ are typed; timestamps are wall-clock microseconds without time zone.
 
 from __future__ import annotations
 
-from pyspark.sql.types import (BooleanType, DecimalType, IntegerType, LongType,
+from pyspark.sql.types import (ArrayType, BooleanType, DecimalType, IntegerType, LongType,
                                StringType, StructField, StructType, TimestampNTZType)
 
 
@@ -105,6 +105,18 @@ PAYMENT_CHANGES = _typed(
     ("change_seq", L), ("op", S), ("payment_id", L), ("order_id", L), ("status", S), ("amount", MONEY),
     ("tip_amount", MONEY), ("captured_amount", MONEY), ("changed_at", TS))
 
+GUESTS = _typed(
+    ("customer_id", L), ("full_name", S), ("phone", S), ("email", S), ("loyalty_points", I),
+    ("created_at", TS), ("updated_at", TS))
+
+# Requests to add or change sessions and orders; ``given`` names the columns supplied.
+INCOMING_ROWS = _typed(
+    ("request_seq", L), ("received_at", TS), ("table_name", S), ("given", ArrayType(S)),
+    ("session_id", L), ("session_token", S), ("table_id", L), ("customer_id", L), ("party_size", I),
+    ("status", S), ("started_at", TS), ("notes", S), ("order_id", L), ("order_number", S),
+    ("branch_id", L), ("assigned_staff_id", L), ("placed_at", TS), ("discount_amount", MONEY),
+    ("special_instructions", S))
+
 SCHEMAS: dict[str, StructType] = {
     "viewers": VIEWERS,
     "titles": TITLES,
@@ -120,6 +132,8 @@ SCHEMAS: dict[str, StructType] = {
     "payments": PAYMENTS,
     "staff": STAFF,
     "payment_changes": PAYMENT_CHANGES,
+    "guests": GUESTS,
+    "incoming_rows": INCOMING_ROWS,
 }
 
 VIEWING_TABLES = ("viewers", "titles", "watch_sessions", "title_reviews")
