@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tallyspark.operators import integrity
+from tallyspark.operators.references import Reference, delete_rows
 from tallyspark.operators.sequence import assign_sequence
 from tallyspark.plans.restaurant_orders import AS_OF, RestaurantTables, distinct_orders, ntz
 from tallyspark.session import checkpoint_root, job_folder
@@ -38,6 +39,14 @@ FOREIGN_KEYS: list[tuple[str, str, str, str]] = [
     ("payments", "order_id", "dine_orders", "order_id"),
 ]
 
+# Key column of each table, and what a deleted parent row does to the rows that name it.
+KEYS = {table: keys[0][0] for table, keys in UNIQUE_KEYS.items()} | {
+    "order_lines": "order_item_id", "guests": "customer_id", "staff": "staff_id"}
+REFERENCES = [Reference(child, column, parent, "cascade" if (child, column) == ("order_lines", "order_id") else "block")
+              for child, column, parent, _ in FOREIGN_KEYS] + [
+    Reference("qr_sessions", "customer_id", "guests", "clear"),
+    Reference("dine_orders", "assigned_staff_id", "staff", "clear")]
+
 
 def checks() -> dict[str, dict[str, Column]]:
     """Range and ordering checks per table (a NULL outcome passes)."""
@@ -122,23 +131,20 @@ def cascade_delete_orders(orders: DataFrame, order_lines: DataFrame, payments: D
     Returns (report, remaining orders, remaining lines).  The report has one row per
     requested order: deleted, lines removed, and the blocking payments.
     """
-    req = requested.select("order_id").distinct()
+    gone, kept = delete_rows({"dine_orders": orders, "order_lines": order_lines, "payments": payments},
+                             KEYS, REFERENCES, "dine_orders", requested.select("order_id"))
     blocking = (payments.select("order_id", "payment_id").distinct()
                 .groupBy("order_id").agg(F.count(F.lit(1)).alias("_blocking")))
     lines = (order_lines.select("order_id", "order_item_id").distinct()
              .groupBy("order_id").agg(F.count(F.lit(1)).alias("_lines")))
-    report = (req.join(blocking, "order_id", "left").join(lines, "order_id", "left")
-              .select("order_id",
-                      F.coalesce("_blocking", F.lit(0)).cast("bigint").alias("blocking_payments"),
-                      F.coalesce("_lines", F.lit(0)).alias("_lines")))
-    report = report.select(
-        "order_id", (F.col("blocking_payments") == 0).alias("deleted"),
-        F.when(F.col("blocking_payments") == 0, F.col("_lines")).otherwise(F.lit(0)).cast("bigint")
-        .alias("lines_removed"),
-        "blocking_payments")
-    gone = report.filter("deleted").select("order_id")
-    return (report, orders.join(gone, "order_id", "left_anti"),
-            order_lines.join(gone, "order_id", "left_anti"))
+    deleted = F.col("_deleted").isNotNull()
+    report = (requested.select("order_id").distinct()
+              .join(gone.select(F.col("key").alias("order_id"), F.lit(True).alias("_deleted")), "order_id", "left")
+              .join(blocking, "order_id", "left").join(lines, "order_id", "left")
+              .select("order_id", deleted.alias("deleted"),
+                      F.when(deleted, F.coalesce("_lines", F.lit(0))).otherwise(0).cast("bigint").alias("lines_removed"),
+                      F.coalesce("_blocking", F.lit(0)).cast("bigint").alias("blocking_payments")))
+    return report, kept["dine_orders"], kept["order_lines"]
 
 
 def cascade_key_update(tables: dict[str, DataFrame], parent: str, mapping: DataFrame) -> dict[str, DataFrame]:

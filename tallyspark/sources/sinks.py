@@ -10,6 +10,7 @@ through a write is simply re-run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
@@ -21,12 +22,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
-def append_rows(df: DataFrame, path: str) -> str:
-    """Append rows to a Parquet table (``INSERT ... SELECT``)."""
-    df.write.mode("append").parquet(path)
-    return path
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -53,12 +48,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def committed_runs(spark: SparkSession, job_dir: str) -> list[str]:
+    """The ``run=...`` folders under ``job_dir`` that carry ``_COMMITTED``, oldest first."""
+    return [f"{job_dir}/{name}" for name in list_children(spark, job_dir)
+            if name.startswith("run=") and path_exists(spark, f"{job_dir}/{name}/_COMMITTED")]
+
+
 def latest_committed_run(spark: SparkSession, job_dir: str) -> str | None:
-    """The newest ``run=...`` folder under ``job_dir`` carrying ``_COMMITTED``."""
-    for name in reversed(list_children(spark, job_dir)):
-        if name.startswith("run=") and path_exists(spark, f"{job_dir}/{name}/_COMMITTED"):
-            return f"{job_dir}/{name}"
-    return None
+    """The newest committed run."""
+    return next(reversed(committed_runs(spark, job_dir)), None)
+
+
+def read_appended(spark: SparkSession, job_dir: str, name: str, schema: StructType) -> DataFrame:
+    """A table that every committed run added rows to as ``<run>/<name>``.  A run that failed
+    half way added nothing, so running it again does not add its rows twice."""
+    paths = [f"{run}/{name}" for run in committed_runs(spark, job_dir)]
+    rows = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return rows.select(*schema.names)
 
 
 def written_counts(spark: SparkSession, outputs: dict[str, str]) -> DataFrame:

@@ -7,9 +7,14 @@ and lets Parquet column pruning and filter pushdown work from the first scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyspark.sources.schemas import SCHEMAS
+from tallyspark.functions.numbers import LENIENT_NUMBER
+from tallyspark.functions.text import strip_whitespace
+from tallyspark.session import job_folder
+from tallyspark.sources.schemas import SCHEMAS, VIEWING_TABLES
+from tallyspark.sources.sinks import mark_committed, write_table
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,10 +26,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    return {n: read_table(spark, data_dir, n) for n in names}
-
-
 def read_text_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a header CSV export as all-text columns (no type inference).
 
@@ -38,23 +39,84 @@ def read_text_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     return reader.csv(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read a header CSV with inferred column types, as a data-frame loader would.
+# Texts that stand for a missing value in exported files (exact, case-sensitive).
+CSV_MISSING = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+               "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+BOOLEANS = ("True", "TRUE", "true", "False", "FALSE", "false")
+
+
+def write_csv(df: DataFrame, path: str) -> str:
+    """Write header CSV files whose text comes back unchanged: every value is quoted, quotes
+    are doubled, and white space at the ends is kept."""
+    (df.write.mode("errorifexists").option("header", True).option("quoteAll", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return path
 
-    The usual missing-value tokens (``NA``, ``N/A``, ``NULL``, ``NaN``, empty ...) become
-    NULL first; a column whose other values are all whole numbers is then a bigint, one
-    of numbers a double, and any other text.  This costs one extra pass over the files.
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read header CSV files as text, with NULL for missing values.
+
+    Line breaks inside quotes are kept, so a file is read by one task; exports consist of
+    many files.  Columns go by the names in the header: a file whose header differs from the
+    others' raises an error instead of filling the wrong columns.
     """
-    from tallyspark.functions.text import missing_to_null
-    text = spark.read.option("header", True).option("escape", '"').csv(path)
-    text = text.select(*[missing_to_null(c).alias(c) for c in text.columns])
-    kinds = ("bigint", "double")
-    fits = text.agg(*[F.every(F.col(c).isNull() | F.col(c).try_cast(kind).isNotNull()).alias(f"{n} {kind}")
-                      for n, c in enumerate(text.columns) for kind in kinds],
-                    *[F.count(c).alias(f"{n} values") for n, c in enumerate(text.columns)]).first()
-
-    def typed(n: int, c: str):
-        kind = next((k for k in kinds if fits[f"{n} values"] and fits[f"{n} {k}"]), "string")
-        return F.col(c).cast(kind).alias(c)
-
-    return text.select(*[typed(n, c) for n, c in enumerate(text.columns)])
+    options = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n", "enforceSchema": False,
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "maxCharsPerColumn": -1}
+    names = spark.read.options(**options).csv(path).columns
+    text = spark.read.schema(StructType([StructField(n, StringType()) for n in names])).options(**options).csv(path)
+    return text.select(*[F.when(~F.col(f"`{n}`").isin(*CSV_MISSING), F.col(f"`{n}`")).alias(n) for n in names])
+
+
+def column_kinds(text: DataFrame) -> tuple[int, dict[str, tuple[str, int]]]:
+    """Number of rows, and for each text column what it holds and how many values are
+    missing: ``whole`` numbers, other ``number``s, ``boolean``s or ``text``.
+
+    Numbers may have a sign, a point, an exponent and white space around them.  A column
+    without values is ``number``; one with truth values is ``boolean`` only if none is
+    missing.  One pass over the rows, which merges like any count.
+    """
+    def seen(condition) -> Column:
+        return F.coalesce(F.max(condition), F.lit(False))
+
+    checks = [F.count(F.lit(1)).alias("rows")]
+    for k, name in enumerate(text.columns):
+        value = F.col(f"`{name}`")
+        number = strip_whitespace(value)
+        checks += [F.count_if(value.isNull()).alias(f"{k} missing"), seen(~number.rlike(LENIENT_NUMBER)).alias(f"{k} no number"),
+                   seen(number.try_cast("bigint").isNull() & value.isNotNull() | ~number.rlike(r"\A[+-]?[0-9]+\z")).alias(f"{k} not whole"),
+                   seen(~value.isin(*BOOLEANS)).alias(f"{k} no boolean")]
+    found = text.agg(*checks).first()
+
+    def kind(k: int) -> str:
+        if not found[f"{k} no number"]:
+            return "number" if found[f"{k} not whole"] or found[f"{k} missing"] == found["rows"] else "whole"
+        return "text" if found[f"{k} no boolean"] or found[f"{k} missing"] else "boolean"
+
+    return found["rows"], {name: (kind(k), found[f"{k} missing"]) for k, name in enumerate(text.columns)}
+
+
+def with_kinds(text: DataFrame, kinds: dict[str, tuple[str, int]]) -> DataFrame:
+    """Text columns converted to what they hold: bigint, double, boolean or string."""
+    types = {"whole": "bigint", "number": "double", "boolean": "boolean"}
+    return text.select(*[(strip_whitespace(F.col(f"`{n}`")).cast(types[kinds[n][0]]) if kinds[n][0] in types
+                          else F.col(f"`{n}`")).alias(n) for n in text.columns])
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read header CSV files with the column types that all their values allow."""
+    text = read_csv_text(spark, path)
+    return with_kinds(text, column_kinds(text)[1])
+
+
+def typed_csv_load_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Export the four viewing tables as CSV files, load them with inferred types, and keep
+    the typed tables.  Returns what each column holds."""
+    run, rows = job_folder(spark, "typed_csv_load", out_root), []
+    for table in VIEWING_TABLES:
+        text = read_csv_text(spark, write_csv(read_table(spark, data_dir, table), f"{run}/csv/{table}"))
+        loaded, kinds = column_kinds(text)
+        write_table(with_kinds(text, kinds), f"{run}/{table}.parquet")
+        rows += [(table, name, "number" if kind == "whole" else kind, missing, loaded) for name, (kind, missing) in kinds.items()]
+    mark_committed(spark, run)
+    return spark.createDataFrame(rows, "table_name string, column_name string, inferred_type string, "
+                                       "missing_values bigint, loaded_rows bigint")

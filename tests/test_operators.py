@@ -56,5 +56,5 @@ def test_csv_inferred_missing_tokens(spark, scratch):
         .coalesce(1).write.option("header", True).csv(os.path.join(scratch, "viewers"))
     df = read_csv_inferred(spark, os.path.join(scratch, "viewers"))
     got = {r.user_id: r for r in df.collect()}
-    assert dict(df.dtypes)["age"] == "int"
+    assert dict(df.dtypes)["age"] == "bigint"
     assert got["u1"].country is None and got["u2"].plan is None and got["u2"].country is None
