@@ -18,8 +18,8 @@ FLEXIBLE_DATE_FORMATS = ("yyyy-M-d", "M/d/yyyy", "d/M/yyyy")
 
 # Date-times: ISO with a space or a 'T' and an optional fraction of one to six digits;
 # or month-first, then day-first, without a fraction.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-SLASHED_DATETIME = r"^\S+ \d{2}:\d{2}:\d{2}$"
+ISO_DATETIME = r"\A\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+SLASHED_DATETIME = r"\A\S+ \d{2}:\d{2}:\d{2}\z"
 SLASHED_DATE_FORMATS = ("M/d/yyyy", "d/M/yyyy")
 
 # Retail order dates: month/day/year, else year/day/month.
@@ -32,7 +32,7 @@ def first_date(c: str | Column, formats: tuple[str, ...]) -> Column:
     digits = {"yyyy": r"\d{4}", "M": r"\d{1,2}", "d": r"\d{1,2}"}
 
     def pattern(layout: str) -> str:
-        return "^" + re.sub("[a-zA-Z]+", lambda m: digits[m[0]], layout) + "$"
+        return r"\A" + re.sub("[a-zA-Z]+", lambda m: digits[m[0]], layout) + r"\z"
 
     return F.coalesce(*[F.when(x.rlike(pattern(f)), F.try_to_date(x, f)) for f in formats])
 

@@ -415,13 +415,12 @@ def current_order_lines_job(spark: SparkSession, data_dir: str, table_dir: str |
                    price_line_states(kept, t.dine_orders, t.menu_items, t.branches))
 
 
-def order_revisions(entered: DataFrame, later: DataFrame, orders: DataFrame, menu_items: DataFrame,
+def order_revisions(entered: DataFrame, merged: DataFrame, later: DataFrame, orders: DataFrame, menu_items: DataFrame,
                     branches: DataFrame) -> DataFrame:
     """How later line changes altered each order's sales.
 
-    ``entered`` holds the line states as first entered, ``later`` the changes since;
-    they are merged into the states, not replayed with the first rows.  One row per order
-    that a later change carries.
+    ``entered`` holds the line states as first entered, ``merged`` those after the changes
+    ``later``.  One row per order that a later change carries.
     """
     def subtotals(states: DataFrame, name: str) -> DataFrame:
         lines = price_line_states(states, orders, menu_items, branches)
@@ -430,7 +429,6 @@ def order_revisions(entered: DataFrame, later: DataFrame, orders: DataFrame, men
     def money(c) -> Column:
         return F.coalesce(c, _zero()).cast(DecimalType(12, 2))
 
-    merged = merge_line_states(entered, line_states(later))
     return (change_counts(later).withColumnRenamed("_changes", "later_changes")
             .join(subtotals(entered, "before"), "order_id", "left")
             .join(subtotals(merged, "after"), "order_id", "left")
@@ -440,7 +438,8 @@ def order_revisions(entered: DataFrame, later: DataFrame, orders: DataFrame, men
 
 
 def order_revisions_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Keep a table of the lines as first entered, and merge all later changes into it."""
+    """Keep a table of the lines as first entered, and merge all later changes into its next
+    version, without replaying the first ones."""
     t = RestaurantTables(spark, data_dir)
     changes = t.order_lines
     first_rows = (changes.groupBy("order_item_id")
@@ -449,10 +448,11 @@ def order_revisions_job(spark: SparkSession, data_dir: str, out_root: str | None
                   .select("order_item_id", "row.*"))
     states = line_states(first_rows)
     folder = job_folder(spark, "order_revisions", out_root)
-    entered = publish(spark, folder, "entered_lines", states)
+    entered = spark.read.schema(states.schema).parquet(write_table(states, f"{folder}/entered_lines"))
     later = (changes.join(entered.select("order_item_id", F.col("first.change_seq").alias("_entered")), "order_item_id")
              .filter("change_seq > _entered").drop("_entered"))
-    return order_revisions(entered, later, t.dine_orders, t.menu_items, t.branches)
+    merged = publish(spark, folder, "current_lines", merge_line_states(entered, line_states(later)))
+    return order_revisions(entered, merged, later, t.dine_orders, t.menu_items, t.branches)
 
 
 def price_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:

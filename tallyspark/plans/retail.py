@@ -62,7 +62,7 @@ def quarterly_sales(repaired: DataFrame, category: str = "Furnishings") -> DataF
             .agg(round_money(F.sum("sales")).alias("total_sales"))
             .orderBy(F.col("y").asc_nulls_first(), F.col("q").asc_nulls_first())
             .select(F.concat(F.lit("Q"), F.col("q").cast("string"), F.lit("-"),
-                             F.col("y").cast("string")).alias("quarter"),
+                             F.lpad(F.col("y").cast("string"), 4, "0")).alias("quarter"),
                     "total_sales"))
 
 
@@ -273,7 +273,7 @@ _REPAIRED = f"""(SELECT row_id, order_id,
   FROM {_DEDUPED})"""
 
 QUARTERLY_SALES_SQL = f"""
-SELECT 'Q' || quarter(order_date) || '-' || year(order_date) AS quarter,
+SELECT 'Q' || quarter(order_date) || '-' || lpad(CAST(year(order_date) AS VARCHAR), 4, '0') AS quarter,
        CAST(round(sum(sales), 2) AS DECIMAL(18,2)) AS total_sales
 FROM {_REPAIRED} r WHERE category = 'Furnishings'
 GROUP BY year(order_date), quarter(order_date)

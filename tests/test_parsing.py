@@ -32,7 +32,8 @@ def test_date_times_ignore_the_session_time_zone(spark, zone):
     try:
         for text, expected in [("2024-03-10 02:30:00", "2024-03-10 02:30:00"), ("2024-03-10T02:30:00.5", "2024-03-10 02:30:00.5"),
                                ("3/10/2024 02:30:00", "2024-03-10 02:30:00"), ("13/4/2024 01:02:03", "2024-04-13 01:02:03"),
-                               ("2024-03-10 25:00:00", None), ("2024-03-10", None)]:
+                               ("2024-03-10 25:00:00", None), ("2024-03-10", None),
+                               ("2024-03-10 02:30:00\n", None), ("3/10/2024 02:30:00\n", None)]:
             assert one(spark, text, lambda c: flexible_datetime(c).cast("string")) == expected
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")

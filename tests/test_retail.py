@@ -91,3 +91,9 @@ def test_segment_category_pairs(spark):
             for i, (c, k) in enumerate(bought)]
     got = [tuple(r) for r in retail.segment_category_pairs(_lines(spark, rows)).collect()]
     assert got == [("s", "A", "B", 2, 2, 3, Decimal("1.3333"))]
+
+
+def test_quarters_have_four_digit_years(spark):
+    lines = spark.createDataFrame([("Furnishings", dt.date(999, 5, 1), Decimal("1.5")), ("Furnishings", None, Decimal("2"))],
+                                  "category string, order_date date, sales decimal(14,4)")
+    assert [tuple(r) for r in retail.quarterly_sales(lines).collect()] == [(None, Decimal("2.00")), ("Q2-0999", Decimal("1.50"))]
