@@ -43,8 +43,9 @@ NOTICES = (
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
     ("MIT", "Licensed under the MIT License."),
 )
-#: The notices and the full texts in the folder ``licences``.
+#: The notices, a tag for each licence, and the full texts in the folder ``licences``.
 TEMPLATES = NOTICES + tuple(
+    (name, f"SPDX-License-Identifier: {name}") for name in sorted({name for name, _ in NOTICES})) + tuple(
     (file.stem, file.read_text(encoding="utf-8")) for file in sorted((Path(__file__).parent / "licences").glob("*.txt")))
 
 

@@ -66,6 +66,11 @@ def test_licences(spark):
     assert [(r.doc_id, r.line, r.licence, r.similarity) for r in scan_licences(df).collect()] == [(0, 2, "MIT", 1.0)]
 
 
+def test_licence_tags(spark):
+    df = docs(spark, "# SPDX-License-Identifier: MIT\nimport x", "/* SPDX-License-Identifier: BSD-3-Clause */", "// SPDX-License-Identifier: GPL-2.0-only", "license identifier")
+    assert {(r.doc_id, r.licence) for r in scan_licences(df).collect()} == {(0, "MIT"), (1, "BSD-3-Clause"), (2, "GPL-2.0")}
+
+
 def test_licences_wherever_lines_break(spark):
     full = dict(TEMPLATES)
     df = docs(spark, "Copyright 2020 Example Authors. Released under the MIT License.",
@@ -160,8 +165,45 @@ def test_languages(spark, sf001):
 def test_preferences(spark):
     kind = "pair_id long, turn int, role string, text string"
     # Made-up chat turns.
-    chosen = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", "hello"), (1, 2, "user", "bye"), (2, 0, "user", None)], kind)
-    rejected = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", "what"), (2, 0, "user", ""), (3, 0, "user", "x")], kind)
-    got = {(r.pair_id, r.part, r.turn): r.trained for r in format_preferences(chosen, rejected).collect()}
-    assert got == {(1, "prompt", 0): False, (1, "chosen", 1): True, (1, "chosen", 2): False, (1, "rejected", 1): True,
-                   (2, "prompt", 0): False, (3, "rejected", 0): False}
+    turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello"), (1, 2, "user", "bye"), (1, 3, "assistant", "so long"), (2, 0, "user", None)]
+    others = [(1, 0, "user", "hi"), (1, 1, "assistant", "wh\u00e4t?"), (1, 1, "assistant", "zz"), (2, 0, "user", ""), (3, 0, "user", "x"), (None, 0, "user", "y")]
+    chosen, rejected = spark.createDataFrame(turns, kind), spark.createDataFrame(others, kind)
+    got = {r.pair_id: r for r in format_preferences(chosen, rejected).collect()}
+    assert {k: r.prompt for k, r in got.items()} == {1: "<|im_start|>user\nhi<|im_end|>\n", 2: "<|im_start|>user\n<|im_end|>\n", 3: ""}
+    assert got[1].chosen == ("<|im_start|>assistant\nhello<|im_end|>\n<|im_start|>user\nbye<|im_end|>\n"
+                             "<|im_start|>assistant\nso long<|im_end|>\n")
+    assert [got[1].chosen[s.begin:s.end] for s in got[1].chosen_trained] == ["hello<|im_end|>", "so long<|im_end|>"]
+    assert [got[1].rejected[s.begin:s.end] for s in got[1].rejected_trained] == ["wh\u00e4t?<|im_end|>"]
+    assert got[2].chosen == got[2].rejected == got[3].chosen == "" and got[3].rejected == "<|im_start|>user\nx<|im_end|>\n"
+    assert format_preferences(chosen.limit(0), rejected.limit(0)).count() == 0
+
+
+def test_preferences_equal_formatting_one_by_one(spark):
+    random.seed(3)
+    kind = "pair_id long, turn int, role string, text string"
+    # Made-up chat turns, few enough that conversations share beginnings.
+    pairs = {k: [[(random.choice(["user", "assistant"]), random.choice("ab")) for _ in range(random.randrange(1, 5))] for _ in range(2)] for k in range(300)}
+    sides = [spark.createDataFrame([(k, n, *t) for k, both in pairs.items() for n, t in enumerate(both[side])], kind).repartition(4) for side in range(2)]
+
+    def text(turns):
+        return "".join(f"<|im_start|>{role}\n{words}<|im_end|>\n" for role, words in turns)
+
+    for r in format_preferences(*sides).collect():
+        one, two = pairs[r.pair_id]
+        n = len(os.path.commonprefix([one, two]))
+        assert (r.prompt, r.chosen, r.rejected) == (text(one[:n]), text(one[n:]), text(two[n:]))
+
+
+def test_url_trees_learn_what_rules_block(spark):
+    # Made-up addresses: the ruled hosts of one kind carry long numbers and parameters.
+    def url(host, k, bad):
+        return f"https://{host}/{'id' * 3}/{k * 7919}?session={k * 104729}&ref={k}" if bad else f"https://{host}/articles/about-garden-{chr(97 + k % 26)}"
+
+    hosts = {"ads.example": True, "news.example": False, "unknown.example": None}
+    rows = [(n, url(f"{'n' * random.randrange(1, 9)}.{host}", n, bad if bad is not None else n % 2 == 0)) for n, (host, bad) in enumerate(
+        (h, b) for _ in range(150) for h, b in hosts.items())]
+    df = spark.createDataFrame(rows, "page_id long, url string")
+    got = filter_urls(df, [("ads.example/", "block"), ("news.example/", "allow")]).filter("host like '%unknown.example'").collect()
+    right = [(r.verdict == "block") == (r.page_id % 2 == 0) for r in got]
+    assert len(got) == 150 and sum(right) / len(right) > 0.95
+    assert filter_urls(df.limit(0)).count() == 0
