@@ -15,18 +15,32 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tallyspark.llm import words as W
 from tallyspark.llm.packing import read_ranks, tokenizer_file
+from tallyspark.session import cut_lineage
 
-LONGEST_PIECE = 12
-#: Longer words are scored in parts of this many bytes.
-LONGEST_WORD = 40
+#: Probabilities of words with more bytes are summed as logarithms, which is slower, as
+#: they may be too small for a number.
+PLAIN_BYTES = 40
+
+
+class Vocabulary:
+    """Sorted hashes of some pieces, and the lengths that they have."""
+
+    def __init__(self, pieces: list[bytes]):
+        ends = np.cumsum([len(p) for p in pieces])
+        self.hashes = np.unique(W.span_hashes(np.frombuffer(b"".join(pieces), np.uint8), np.r_[0, ends[:-1]], ends))
+        self.lengths = sorted({len(p) for p in pieces})
+
+    def __len__(self) -> int:
+        return len(self.hashes)
 
 
 class Lattice:
     """All pieces found in some distinct words, as arcs between byte positions."""
 
-    def __init__(self, vocabulary: np.ndarray, raw: np.ndarray, begins: np.ndarray, ends: np.ndarray):
-        """``vocabulary``: sorted hashes of the pieces; words are spans of ``raw`` and get
-        a space in front, as pieces that begin a word have."""
+    def __init__(self, vocabulary: Vocabulary, raw: np.ndarray, begins: np.ndarray, ends: np.ndarray, logs: bool):
+        """Words are spans of ``raw`` and get a space in front, as pieces that begin a word
+        have.  With ``logs``, all sums are of logarithms."""
+        self.logs, vocabulary, lengths = logs, vocabulary.hashes, vocabulary.lengths
         sizes = ends - begins + 1
         self.first = np.concatenate([[0], np.cumsum(sizes)])  # of each word in the new text
         source = np.arange(self.first[-1]) - np.repeat(self.first[:-1] + 1 - begins, sizes)
@@ -37,17 +51,19 @@ class Lattice:
         sums, inverse = W.prefix_sums(text)
         known = np.zeros(1 << 20, bool)
         known[vocabulary >> np.uint64(44)] = True
-        arcs = []
-        for length in range(1, LONGEST_PIECE + 1):
-            start = np.flatnonzero(np.arange(len(text)) + length <= stop)
+        arcs, inside = [], np.arange(len(text))
+        for length in lengths:
+            inside = start = inside[inside + length <= stop[inside]]
+            if not len(start):
+                break
             hashes = W.mix((sums[start + length] - sums[start]) * inverse[start])
             maybe = known[hashes >> np.uint64(44)]
             start, hashes = start[maybe], hashes[maybe]
             piece = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
             found = vocabulary[piece] == hashes
             start, piece = start[found], piece[found]
-            arcs.append((start + word[start], np.full(len(start), length), piece, start - self.first[word[start]]))
-        begin, length, self.piece, depth = (np.concatenate(x) for x in zip(*arcs))
+            arcs.append((start + word[start], np.full(len(start), length), piece, start - self.first[word[start]], word[start]))
+        begin, length, self.piece, depth, self.word = (np.concatenate(x) for x in zip(*arcs))
         self.begin, self.end = begin, begin + length  # a word has one node more than bytes
         self.sources = self.first[:-1] + np.arange(len(sizes))
         self.sinks = self.sources + sizes
@@ -62,50 +78,54 @@ class Lattice:
 
     def forward(self, weights: np.ndarray) -> np.ndarray:
         """Probability of reaching each node from its word's beginning."""
-        alpha = np.zeros(self.nodes)
-        alpha[self.sources] = 1
-        return self._pass(alpha, self.by_end, self.begin, self.end, weights)
+        return self._pass(self.sources, self.by_end, self.begin, self.end, weights)
 
     def backward(self, weights: np.ndarray) -> np.ndarray:
-        beta = np.zeros(self.nodes)
-        beta[self.sinks] = 1
-        return self._pass(beta, self.by_begin, self.end, self.begin, weights)
-
-    def _pass(self, sums, layers, source, target, weights):
-        arcs = weights[self.piece]
-        for layer in layers:
-            to = target[layer]
-            np.add.at(sums, to, sums[source[layer]] * arcs[layer])
+        return self._pass(self.sinks, self.by_begin, self.end, self.begin, weights)
+
+    def _pass(self, first, layers, source, target, weights):
+        sums, arcs = np.full(self.nodes, -np.inf if self.logs else 0.0), weights[self.piece]
+        sums[first] = 0.0 if self.logs else 1.0
+        if self.logs:
+            arcs = np.log(arcs)
+            for layer in layers:
+                np.logaddexp.at(sums, target[layer], sums[source[layer]] + arcs[layer])
+        else:
+            for layer in layers:
+                np.add.at(sums, target[layer], sums[source[layer]] * arcs[layer])
         return sums
 
-
-class WordScores:
-    """Log-probability of words in each language.  Most words of a text have been seen
-    before, so the latest are remembered, up to ``ROOM`` of them."""
-
-    ROOM = 1 << 18
-
-    def __init__(self, vocabulary: np.ndarray, weights: list[np.ndarray]):
-        self.vocabulary, self.weights = vocabulary, weights
-        self.hashes, self.logs = np.zeros(0, np.uint64), np.zeros((0, len(weights)))
-
-    def __call__(self, raw: np.ndarray, hashes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """One row for each of the distinct words, given with their sorted hashes."""
-        place = np.searchsorted(self.hashes, hashes)
-        new = np.ones(len(hashes), bool)
-        inside = place < len(self.hashes)
-        new[inside] = self.hashes[place[inside]] != hashes[inside]
-        logs = np.empty((len(hashes), len(self.weights)))
-        logs[~new] = self.logs[place[~new]]
-        if new.any():
-            lattice = Lattice(self.vocabulary, raw, begins[new], ends[new])
-            logs[new] = np.log([lattice.forward(w)[lattice.sinks] for w in self.weights]).T
-            if len(self.hashes) + new.sum() > self.ROOM:
-                self.hashes, self.logs = hashes, logs
-            else:
-                self.hashes = np.insert(self.hashes, place[new], hashes[new])
-                self.logs = np.insert(self.logs, place[new], logs[new], axis=0)
+    def totals(self, weights: np.ndarray) -> np.ndarray:
+        """Log-probability of each word, over all segmentations."""
+        found = self.forward(weights)[self.sinks]
+        return found if self.logs else np.log(found)
+
+    def shares(self, weights: np.ndarray) -> np.ndarray:
+        """How likely each arc is in its word's segmentation."""
+        alpha, beta, arcs = self.forward(weights), self.backward(weights), weights[self.piece]
+        total = alpha[self.sinks][self.word]
+        if self.logs:
+            return np.exp(alpha[self.begin] + np.log(arcs) + beta[self.end] - total)
+        return alpha[self.begin] * arcs * beta[self.end] / total
+
+
+def lattices(vocabulary: Vocabulary, raw: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, Lattice]]:
+    """Lattices of short and long words, each with the places of its words."""
+    long = ends - begins >= PLAIN_BYTES
+    for logs in (False, True):
+        chosen = np.flatnonzero(long == logs)
+        if len(chosen):
+            yield chosen, Lattice(vocabulary, raw, begins[chosen], ends[chosen], logs)
+
+
+def word_scores(vocabulary: Vocabulary, weights: list[np.ndarray]) -> W.Remembered:
+    """Log-probability of words in each language."""
+    def compute(raw: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        logs = np.empty((len(begins), len(weights)))
+        for chosen, lattice in lattices(vocabulary, raw, begins, ends):
+            logs[chosen] = np.array([lattice.totals(w) for w in weights]).T
         return logs
+    return W.Remembered(compute, len(weights))
 
 
 def distinct_words(column: pa.Array) -> tuple[np.ndarray, ...]:
@@ -114,38 +134,35 @@ def distinct_words(column: pa.Array) -> tuple[np.ndarray, ...]:
     raw, rows = W.text_bytes(column)
     raw = W.lower_ascii(raw)
     begins, ends = W.word_spans(raw, rows)
-    parts = -(-(ends - begins) // LONGEST_WORD)
-    if len(parts) and parts.max() > 1:
-        place = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        begins = np.repeat(begins, parts) + place * LONGEST_WORD
-        ends = np.minimum(begins + LONGEST_WORD, np.repeat(ends, parts))
     hashes, one, number = np.unique(W.span_hashes(raw, begins, ends), return_index=True, return_inverse=True)
     return raw, hashes, begins[one], ends[one], number, np.searchsorted(rows, begins, side="right") - 1
 
 
-def fit_pieces(vocabulary: np.ndarray, texts: pa.Array, rounds: int = 4) -> np.ndarray:
+def fit_pieces(vocabulary: Vocabulary, texts: pa.Array, rounds: int = 4) -> np.ndarray:
     """Piece probabilities that make ``texts`` likely, by expectation maximisation."""
     raw, _, begins, ends, number, _ = distinct_words(texts)
-    lattice = Lattice(vocabulary, raw, begins, ends)
     times = np.bincount(number, minlength=len(begins)).astype(float)
-    of_arc = np.searchsorted(lattice.sources, lattice.begin, side="right") - 1
-    expected = np.bincount(lattice.piece, times[of_arc] * (lattice.end - lattice.begin), len(vocabulary))
+    parts = [(lattice, times[chosen][lattice.word]) for chosen, lattice in lattices(vocabulary, raw, begins, ends)]
+
+    def smoothed(of_arcs) -> np.ndarray:
+        counts = sum((np.bincount(lattice.piece, of_arcs(lattice) * n, len(vocabulary)) for lattice, n in parts),
+                     np.zeros(len(vocabulary)))
+        return (counts + 0.1) / (counts.sum() + 0.1 * len(vocabulary))
+
+    weights = smoothed(lambda lattice: lattice.end - lattice.begin)
     for _ in range(rounds):
-        weights = (expected + 0.1) / (expected.sum() + 0.1 * len(vocabulary))
-        alpha, beta = lattice.forward(weights), lattice.backward(weights)
-        shares = alpha[lattice.begin] * weights[lattice.piece] * beta[lattice.end]
-        expected = np.bincount(lattice.piece, shares * (times / alpha[lattice.sinks])[of_arc], len(vocabulary))
-    return (expected + 0.1) / (expected.sum() + 0.1 * len(vocabulary))
+        weights = smoothed(lambda lattice: lattice.shares(weights))
+    return weights
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, vocabulary_file: str, id_col: str = "doc_id",
                        text_col: str = "text", lang_col: str = "lang",
-                       training_docs: int = 500) -> DataFrame:
+                       training_docs: int = 500, training_passages: int = 10_000) -> DataFrame:
     """Predict each text's language: (id, lang_pred, score, fit).
 
-    The model is fitted on about ``training_docs`` texts for each language of
-    ``labelled``, chosen by the hash of their ids, and holds one probability for each
-    piece and language.  ``score`` is the probability of the language given the text, if
+    The model is fitted on about ``training_passages`` passages of up to 20 words, from
+    about ``training_docs`` texts, for each language of ``labelled``, all chosen by hash.
+    It holds one probability for each piece and language.  ``score`` is the probability of the language given the text, if
     all are equally frequent; ``fit`` is the log-probability in that language per
     character, over the words without a digit: low for a text in none of the languages,
     null if it has no such word.  A null text, a text without a letter, and every text if
@@ -157,9 +174,14 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, vocabulary_file: st
     share = F.lit(0.0)
     for lang, size in sizes.items():
         share = F.when(F.col(lang_col) == lang, min(1.0, training_docs / size)).otherwise(share)
-    sample = known.filter(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = known.filter(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share * 1_000_000)
+    passages = cut_lineage(chosen.select(F.col(lang_col).alias("lang"), F.explode(F.regexp_extract_all(
+        text_col, F.lit(r"\S+(?:\s+\S+){0,19}"), F.lit(0))).alias("text")))
+    wanted = F.lit(0.0)
+    for row in passages.groupBy("lang").count().collect():
+        wanted = F.when(F.col("lang") == row["lang"], training_passages / row["count"]).otherwise(wanted)
     texts: dict[str, list[str]] = {}
-    for row in sample.select(lang_col, text_col).collect():
+    for row in passages.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < wanted * 1_000_000).collect():
         texts.setdefault(row[0], []).append(row[1])
     has_letter = F.coalesce(F.col(text_col).rlike("\\p{L}"), F.lit(False))
     rows = docs.select(F.col(id_col).alias("id"), F.when(has_letter, F.col(text_col)).alias("text"))
@@ -167,18 +189,16 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, vocabulary_file: st
         return rows.select(F.col("id").alias(id_col), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"),
                            F.lit(None).cast("double").alias("fit"))
 
-    pieces = [p for p in read_ranks(vocabulary_file) if len(p) <= LONGEST_PIECE]
-    ends = np.cumsum([len(p) for p in pieces])
-    vocabulary = np.unique(W.span_hashes(np.frombuffer(b"".join(pieces), np.uint8), np.r_[0, ends[:-1]], ends))
+    vocabulary = Vocabulary(list(read_ranks(vocabulary_file)))
     langs = sorted(texts)
     model = spark.sparkContext.broadcast(
         (vocabulary, [fit_pieces(vocabulary, pa.array(texts[lang])) for lang in langs]))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_scores = WordScores(*model.value)
+        scores_of = word_scores(*model.value)
         for batch in W.chunks(batches, "text", 1 << 19):
             raw, hashes, begins, ends, number, row = distinct_words(batch.column("text"))
-            scores = word_scores(raw, hashes, begins, ends)
+            scores = scores_of(raw, hashes, begins, ends)
             logs = np.array([np.bincount(row, of_lang[number], batch.num_rows) for of_lang in scores.T])
             best = logs.argmax(0)
             score = 1 / np.exp(logs - logs.max(0)).sum(0)
