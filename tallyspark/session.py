@@ -69,3 +69,14 @@ def cut_lineage(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def broadcast_if_few(df, rows: int = 500_000):
+    """``df``, materialised, and marked for broadcast if it has at most ``rows`` rows.
+
+    Meant for narrow rows (ids and numbers), so that this is some ten megabytes at most; a
+    larger one is joined by a shuffle.
+    """
+    from pyspark.sql import functions as F
+    df = cut_lineage(df)
+    return F.broadcast(df) if df.count() <= rows else df
