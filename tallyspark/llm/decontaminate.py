@@ -11,6 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from tallyspark.session import broadcast_if_few
+
 #: Some mask fits into every overlap of 13 tokens of which two are replaced.
 MASKS = ("1101011", "1011101", "1110011")
 #: One more, for items of 7 to 10 tokens.
@@ -60,6 +62,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         wanted = F.broadcast(wanted)
     hits = (_seeds(texts, masks).join(wanted, "seed")
             .select("id", "item", (F.col("place") - F.col("item_place")).alias("start")).distinct())
+    hits = broadcast_if_few(hits)  # few texts are hit, and only these are looked at again
 
     item_words = items.select(F.col("id").alias("item"), tokens(F.col("text")).alias("item_words"))
     n = F.size("item_words")

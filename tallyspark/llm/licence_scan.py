@@ -7,6 +7,8 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tallyspark.session import broadcast_if_few
+
 GNU = ("This program is free software{0} you can redistribute it and/or modify it under the terms of the GNU {1} "
        "as published by the Free Software Foundation{2} either version {3} of the License, or (at your option) any later version.")
 #: Notices as licensors publish them.
@@ -89,6 +91,7 @@ def scan_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
     likely = (with_pairs(texts, "text").select("id", "version", F.explode("pairs").alias("pair"))
               .join(F.broadcast(of_pair), "pair").groupBy("id", "version", "template", "least").count()
               .filter("count >= least").select("id", "version", "template"))
+    likely = broadcast_if_few(likely)
 
     compared = with_pairs(texts.join(likely, ["id", "version"]).distinct(), "text").join(F.broadcast(known), "template")
     shared_at = F.filter(F.sequence(F.lit(0), F.size("pairs") - 1), lambda i: F.array_contains("wanted", F.get("pairs", i)))
