@@ -52,13 +52,6 @@ def round_ratio(num: str | Column, den: str | Column, scale: int = 2,
     return value.cast(DecimalType(precision, scale))
 
 
-def exact_mean(c: str | Column, scale: int = 2, in_scale: int = 4,
-               precision: int = 12) -> Column:
-    """Aggregate: exact mean of the non-NULL values, rounded half up; NULL if none."""
-    x = col_of(c)
-    return round_ratio(F.sum(x), F.count(x), scale, in_scale, precision)
-
-
 def round_money(c: str | Column, scale: int = 2, precision: int = 18) -> Column:
     """Round a decimal half away from zero and fix its type."""
     return F.round(col_of(c), scale).cast(DecimalType(precision, scale))

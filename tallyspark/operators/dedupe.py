@@ -5,11 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 
-def drop_exact_duplicates(df: DataFrame) -> DataFrame:
-    """Remove rows identical in every column (NULL equals NULL)."""
-    return df.dropDuplicates()
-
-
 def _ascending_nulls_last(cols: list[str]) -> Column:
     return F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")) for c in cols])
 

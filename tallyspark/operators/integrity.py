@@ -13,7 +13,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import StringType
 
 # Collation for text keys: case- and accent-insensitive.
 KEY_COLLATION = "UNICODE_CI_AI"
@@ -23,36 +22,33 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _key_columns(df: DataFrame, keys: list[str]) -> list[Column]:
-    return [F.collate(F.col(k), KEY_COLLATION).alias(f"_k{i}")
-            if isinstance(df.schema[k].dataType, StringType) else F.col(k).alias(f"_k{i}")
-            for i, k in enumerate(keys)]
-
-
-def unique_violations(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
-    """Key values shared by two or more distinct rows.
+def unique_violations(df: DataFrame, table: str, *key_sets: list[str]) -> DataFrame:
+    """Values of each key that two or more distinct rows share.
 
     Text keys compare under :data:`KEY_COLLATION`; a key with any NULL never clashes.
-    ``key_value`` is the key joined by '|' as it appears in the lowest-sorting row.
+    ``key_value`` is the key joined by '|', as the row that sorts lowest has it.
 
-    Rows are first counted per key (partial aggregation, so a hot key is cheap); only
-    keys seen at least twice -- clashes and exact copies -- have their rows
-    deduplicated and recounted, so the whole table is never shuffled on all columns.
+    One pass over the table gives every key of every row, with a hash of the row by which
+    exact copies count once, so only keys and hashes are shuffled.
     """
-    rows = df
-    for k in keys:
-        rows = rows.filter(F.col(k).isNotNull())
-    group = _key_columns(df, keys)
-    names = [f"_k{i}" for i in range(len(keys))]
-    keyed = rows.select(*group, *[F.col(c) for c in df.columns])
-    candidates = (keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
-                  .filter(F.col("_n") >= 2).select(*names))
-    text = F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
-    return (keyed.join(candidates, names, "left_semi").dropDuplicates(df.columns)
-            .groupBy(*names)
-            .agg(F.count(F.lit(1)).cast("bigint").alias("duplicate_rows"), F.min(text).alias("key_value"))
+    width = max(map(len, key_sets))
+    names = [f"_k{n}" for n in range(width)]
+
+    def key(number: int, keys: list[str]) -> Column:
+        parts = [F.col(k).cast("string") for k in keys] + [F.lit(None).cast("string")] * (width - len(keys))
+        known = reduce(lambda x, y: x & y, [F.col(k).isNotNull() for k in keys])
+        return F.when(known, F.struct(F.lit(number).alias("_set"), F.concat_ws("|", *parts[:len(keys)]).alias("_text"),
+                                      *[F.collate(p, KEY_COLLATION).alias(n) for p, n in zip(parts, names)]))
+
+    # Hashes skip NULLs, so where these stand is hashed too.
+    row = [*df.columns, *[F.col(c).isNull() for c in df.columns]]
+    keys = F.array_compact(F.array(*[key(n, k) for n, k in enumerate(key_sets)]))
+    labels = F.array(*[F.lit("+".join(k)) for k in key_sets])
+    return (df.select(F.xxhash64(*row).alias("_a"), F.xxhash64(F.lit(1), *row).alias("_b"), F.explode(keys).alias("_key"))
+            .select("_a", "_b", "_key.*").groupBy("_set", *names)
+            .agg(F.count_distinct("_a", "_b").cast("bigint").alias("duplicate_rows"), F.min("_text").alias("key_value"))
             .filter(F.col("duplicate_rows") >= 2)
-            .select(F.lit(table).alias("table_name"), F.lit("+".join(keys)).alias("constraint_name"),
+            .select(F.lit(table).alias("table_name"), F.get(labels, F.col("_set")).alias("constraint_name"),
                     "key_value", "duplicate_rows"))
 
 

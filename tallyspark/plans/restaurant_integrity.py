@@ -97,9 +97,7 @@ STAMPED: dict[str, tuple[str, ...]] = {
 
 
 def unique_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    parts = [integrity.unique_violations(tables[t], t, keys)
-             for t, key_sets in UNIQUE_KEYS.items() for keys in key_sets]
-    return integrity._union(parts)
+    return integrity._union([integrity.unique_violations(tables[t], t, *key_sets) for t, key_sets in UNIQUE_KEYS.items()])
 
 
 def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
