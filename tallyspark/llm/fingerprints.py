@@ -99,46 +99,50 @@ def _hashed(text: str) -> tuple[PrefixHashes, str]:
     return hashes, hashes.fingerprint()
 
 
-def _compare_with_next(block: pa.Table) -> pa.Table:
-    """Fingerprint a block's documents and their edited texts."""
-    block = block.sort_by([("guest", "ascending"), ("id", "ascending"), ("text", "ascending")])
-    ids, guests, texts = (block.column(c).to_pylist() for c in ("id", "guest", "text"))
-    rows, following = [], None
-    for k in range(len(ids) - guests.count(True)):
-        text, after = texts[k], texts[k + 1]
-        hashes, own = following or _hashed(text)
-        following = _hashed(after)
-        half = len(text) // 2
-        edited = text[:len(text) - half] + after[:half]
-        edited_hashes, edited_print = _hashed(edited)
-        rows.append((ids[k], len(text), hashlib.sha256(edited.encode()).hexdigest(), own, edited_print,
-                     likeness(own, edited_print), likeness(own, following[1]),
-                     hashes.common_extension(0, edited_hashes, 0)))
+def compare_with_next(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fingerprint documents and their edited texts, in order: only one document and the
+    next are held at a time, wherever the batches end."""
     names = [c.split()[0] for c in RESULT.split(", ")]
-    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64(),
-             pa.int64()]
-    return pa.table([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names=names)
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64(), pa.int64()]
+    here = None
+    for batch in batches:
+        rows = []
+        for block, guest, number, text in zip(*(batch.column(c) for c in ("block", "guest", "id", "text"))):
+            after = (block.as_py(), guest.as_py(), number.as_py(), text.as_py())
+            hashed = None if here is None and after[1] else _hashed(after[3])
+            if here and here[0][0] == after[0] and not here[0][1]:
+                (_, _, own_id, own), (hashes, own_print) = here
+                half = len(own) // 2
+                edited = own[:len(own) - half] + after[3][:half]
+                edited_hashes, edited_print = _hashed(edited)
+                rows.append((own_id, len(own), hashlib.sha256(edited.encode()).hexdigest(), own_print, edited_print,
+                             likeness(own_print, edited_print), likeness(own_print, hashed[1]),
+                             hashes.common_extension(0, edited_hashes, 0)))
+            here = after, hashed
+        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names=names)
 
 
 def fingerprint_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          docs_per_block: int = 1024) -> DataFrame:
+                          blocks: int | None = None) -> DataFrame:
     """Fingerprint each text, the text with its last half replaced by the beginning of
     the next document, and say how alike they are.  ``same_start`` is how many characters
     a text shares with its edited text from the start.
 
-    Documents are put into blocks of neighbours by id.  About one id in
-    ``docs_per_block``, chosen by its hash, begins a block; the document there is also
+    Documents are put into ``blocks`` of neighbours by id (by default four for each shuffle
+    partition), whose borders are quantiles of the ids.  The document at a border is also
     copied to the end of the block before, so every document meets its successor in one
-    task and texts move once.  The driver holds the borders only, one number a block.
+    task and texts move once.  The driver holds the borders only.
 
     A null text counts as empty.  Rows with the same id follow each other in the order
     of their texts; rows without an id are left out.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text")).filter("id is not null")
-    ids = texts.select("id")
-    borders = np.unique([r["id"] for r in ids.filter(F.pmod(F.xxhash64("id"), F.lit(docs_per_block)) == 0).collect()])
-    first = ids.agg(F.min("id")).first()[0]
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks or 4 * parts
+    first, quantiles = texts.agg(F.min("id"), F.percentile_approx(
+        "id", [k / blocks for k in range(1, blocks)] or [0.5], max(10_000, 4 * blocks))).first()
+    borders = np.unique(np.array([q for q in quantiles or [] if q > first], np.int64))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,8 +158,8 @@ def fingerprint_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str
                     names=["block", "guest", "id", "text"])
 
     dealt = texts.mapInArrow(deal, "block bigint, guest boolean, id bigint, text string")
-    return (dealt.groupBy("block").applyInArrow(_compare_with_next, RESULT)
-            .withColumnRenamed("id", id_col))
+    return (dealt.repartition(parts, "block").sortWithinPartitions("block", "guest", "id", "text")
+            .mapInArrow(compare_with_next, RESULT).withColumnRenamed("id", id_col))
 
 
 def fingerprint_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,7 +100,7 @@ def test_spans():
 
 def test_fingerprints(spark):
     texts = ["same text " * 20, "same text " * 20, None, "", "é", "other words entirely " * 9]
-    rows = {r.doc_id: r for r in fingerprint_documents(docs(spark, *texts), docs_per_block=2).collect()}
+    rows = {r.doc_id: r for r in fingerprint_documents(docs(spark, *texts), blocks=3).collect()}
     assert [rows[k].n_chars for k in range(6)] == [200, 200, 0, 0, 1, 189]
     assert rows[0].fingerprint == rows[1].fingerprint and rows[0].near_next == 1
     assert rows[2].near_next == 1 and rows[1].near_next == 0
@@ -112,6 +112,25 @@ def test_fingerprints(spark):
         assert rows[k].same_start == len(os.path.commonprefix([text, edited]))
 
 
+def test_fingerprint_likeness_and_order(spark):
+    random.seed(6)
+    # Made-up words; ids far apart, one very long text.
+    texts = {random.randrange(-10 ** 12, 10 ** 12): " ".join(random.choice(["ab", "cde", "fg hi", "j"]) + str(random.randrange(99)) for _ in range(random.randrange(60)))
+             for _ in range(60)}
+    texts[10 ** 13] = "long text " * 50_000
+    rows = sorted(texts.items())
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    for blocks in (1, 4, 500):
+        got = sorted(fingerprint_documents(df, blocks=blocks).collect())
+        assert [r.doc_id for r in got] == [k for k, _ in rows]
+        for r, (_, text), (_, after) in zip(got, rows, rows[1:] + rows[:1]):
+            edited = text[:len(text) - len(text) // 2] + after[:len(text) // 2]
+            assert r.same_start == len(os.path.commonprefix([text, edited]))
+            spans = [{t[k:k + 12] for k in range(max(len(t) - 11, 1))} for t in (text, edited)]
+            true = 2 * len(spans[0] & spans[1]) / sum(map(len, spans)) if text != edited else 1
+            assert abs(r.near_edited - true) < 0.3
+
+
 def best_fit(lengths, capacity):
     bins = []
     for n in sorted(lengths, reverse=True):
