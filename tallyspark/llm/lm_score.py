@@ -48,8 +48,10 @@ def _count(order: int, parts: int):
     def count(group: pa.Table) -> pa.Table:
         found, _ = grams(group.column("text"), order)
         keys, times = np.unique(np.concatenate(found), return_counts=True)
-        cuts = np.searchsorted(keys, np.array([(k << 8 * KEY_BYTES) // parts for k in range(1, parts)], np.uint64))
-        pieces = [(p, k, t) for p, (k, t) in enumerate(zip(np.split(keys, cuts), np.split(times, cuts))) if len(k)]
+        # Equal ranges of hashes; only parts that the group has n-grams for get a piece.
+        part = keys // np.uint64(-(-(1 << 8 * KEY_BYTES) // parts))
+        first = np.flatnonzero(np.append(True, part[1:] != part[:-1])[:len(part)])
+        pieces = list(zip(part[first].tolist(), np.split(keys, first[1:]), np.split(times, first[1:])))
         return pa.table({
             "part": pa.array([p for p, _, _ in pieces], pa.int64()),
             "chunk": pa.array([group.column("chunk")[0].as_py()] * len(pieces), pa.int64()),
@@ -109,8 +111,10 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = max(1, -(-size // group_bytes))
     texts = texts.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(groups)))
     kind = texts.schema["id"].dataType.simpleString()
+    # As many parts as the shuffle has room for, however many groups there are.
+    parts = min(groups, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     counts = texts.groupBy("chunk").applyInArrow(
-        _count(order, groups), "part bigint, chunk bigint, keys binary, times binary")
+        _count(order, parts), "part bigint, chunk bigint, keys binary, times binary")
     totals = counts.groupBy("part").applyInArrow(_total, "part bigint, chunk bigint, totals binary")
     scored = texts.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(
         _score(order), f"id {kind}, n_words bigint, score double")
