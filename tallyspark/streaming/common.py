@@ -35,6 +35,12 @@ def file_stream(spark: SparkSession, folder: str, table: str, file_glob: str | N
     return reader.parquet(folder)
 
 
+def table_files(data_dir: str, table: str) -> str:
+    """Where the files of a table of ``data_dir`` lie, be the table one file or a folder of
+    many.  It is a pattern that fits only this name, as a stream takes no path of a single file."""
+    return f"{data_dir.rstrip('/')}/{{{table}.parquet}}"
+
+
 def append_batch(df: DataFrame, batch_id: int, path: str) -> None:
     df.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
 

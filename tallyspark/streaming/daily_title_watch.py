@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType
 
 from tallyspark.plans.viewing_strict import clean_sessions_strict
 from tallyspark.session import job_folder
-from tallyspark.streaming.common import append_batch, file_stream, latest_per_key, run_to_completion
+from tallyspark.streaming.common import append_batch, file_stream, latest_per_key, run_to_completion, table_files
 
 KEYS = ["movie_id", "watch_date"]
 
@@ -45,5 +45,5 @@ def current(spark: SparkSession, run_dir: str) -> DataFrame:
 def daily_title_watch_stream_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Stream the session table of ``data_dir`` to completion and return the result."""
     run = job_folder(spark, "daily_title_watch_stream", out_root)
-    start(spark, data_dir, run, file_glob="watch_sessions.parquet")
+    start(spark, table_files(data_dir, "watch_sessions"), run)
     return current(spark, run)
