@@ -28,7 +28,7 @@ from tallyspark.session import cut_lineage, job_folder
 from tallyspark.sources.schemas import SCHEMAS
 from tallyspark.sources.sinks import path_exists
 from tallyspark.sources.tables import read_table
-from tallyspark.streaming.common import BATCH, append_batch, file_stream, finish, latest_per_key, start_query
+from tallyspark.streaming.common import BATCH, append_batch, file_stream, finish, latest_per_key, start_query, table_files
 
 #: Files of item states that a batch of orders takes in at most; what is left waits.
 FILES_PER_BATCH = 1000
@@ -150,14 +150,14 @@ def current(spark: SparkSession, static_dir: str, run_dir: str) -> DataFrame:
 def order_state_stream_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Stream all line changes of a folder and return the order totals."""
     run = job_folder(spark, "order_state_stream", out_root)
-    start(spark, data_dir, data_dir, run, file_glob="order_lines.parquet")
+    start(spark, table_files(data_dir, "order_lines"), data_dir, run)
     return current(spark, data_dir, run)
 
 
 def order_settlement_stream_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Stream all line and payment changes of a folder and return the settled orders."""
     run = job_folder(spark, "order_settlement_stream", out_root)
-    start(spark, data_dir, data_dir, run, file_glob="order_lines.parquet",
-          payments_dir=data_dir, payments_glob="payment_changes.parquet")
+    start(spark, table_files(data_dir, "order_lines"), data_dir, run,
+          payments_dir=table_files(data_dir, "payment_changes"))
     return current_orders(spark, data_dir, run).select(
         "order_id", "total_amount", "peak_paid_amount", "status", "completed_at")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tallyspark.functions.exact import percent
 from tallyspark.plans.restaurant_orders import COLLECTED
 from tallyspark.session import job_folder
-from tallyspark.streaming.common import append_batch, file_stream, latest_per_key, run_to_completion
+from tallyspark.streaming.common import append_batch, file_stream, latest_per_key, run_to_completion, table_files
 
 KEYS = ["business_date", "method", "provider"]
 
@@ -51,5 +51,5 @@ def current(spark: SparkSession, run_dir: str) -> DataFrame:
 
 def payment_funnel_stream_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     run = job_folder(spark, "payment_funnel_stream", out_root)
-    start(spark, data_dir, run, file_glob="payments.parquet")
+    start(spark, table_files(data_dir, "payments"), run)
     return current(spark, run)

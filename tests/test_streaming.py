@@ -104,6 +104,20 @@ def test_stream_jobs_on_table_folder(spark, scratch, job, batch):
     assert _rows(job(spark, d, out_root=scratch), None) == _rows(batch(spark, d), None)
 
 
+@pytest.mark.parametrize("job,tables", [
+    (daily_title_watch.daily_title_watch_stream_job, ["watch_sessions"]),
+    (payment_funnel.payment_funnel_stream_job, ["payments"]),
+    (order_state.order_state_stream_job, ["order_lines", "dine_orders", "menu_items", "branches"]),
+    (order_state.order_settlement_stream_job, ["order_lines", "payment_changes", "dine_orders", "menu_items", "branches"]),
+])
+def test_stream_jobs_read_tables_of_many_files(spark, scratch, job, tables):
+    d = data_dir("odd")
+    for table in tables:
+        read_table(spark, d, table).repartition(3).write.parquet(f"{scratch}/tables/{table}.parquet")
+    got = _rows(job(spark, f"{scratch}/tables", out_root=scratch), None)
+    assert got and got == _rows(job(spark, d, out_root=scratch), None)
+
+
 def test_order_state_moved_line_retotals_both_orders(spark, scratch):
     d = data_dir("odd")
     t = ro.RestaurantTables(spark, d)
