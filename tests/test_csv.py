@@ -19,6 +19,13 @@ def test_text_survives(spark, scratch):
         str(k): tuple(None if v in CSV_MISSING else v for v in (a, b)) for k, a, b in rows}
 
 
+def test_a_long_export_has_files_for_many_tasks(spark, scratch):
+    path = write_csv(spark.range(250_000).selectExpr("cast(id as string) as id").coalesce(1), f"{scratch}/t")
+    back = read_csv_inferred(spark, path)
+    assert len(back.inputFiles()) == 3
+    assert back.agg({"id": "count"}).first()[0] == back.distinct().count() == 250_000
+
+
 def test_kinds(spark, scratch):
     columns = {"whole": ("1", " -2 "), "number": ("+1.5e3", ".5"), "java": ("1d", "2f"), "large": ("123456789012345678901", "1"), "truth": ("True", "false"),
                "maybe": ("True", None), "none": (None, "NA"), "mixed": ("1", "x"), "spaces": (" ", "1")}
